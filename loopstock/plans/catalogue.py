@@ -20,7 +20,7 @@ def extract_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue brand each Silver title names, or null."""
     i = Inputs(spark, tables_dir)
-    return matching.tag_brand(i.silver, i.products)
+    return matching.tag_brand(i.silver_table, i.products)
 
 
 def match_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def match_titles(spark: SparkSession, tables_dir: str, min_score: float = 0.75)
     """Listing and SKU pairs by tagged brand and shared model tokens."""
     i = Inputs(spark, tables_dir)
     cat = matching.catalogue_dimension(i.products)
-    brands = matching.brand_hits(i.silver, i.products)
-    return matching.match_titles(i.silver, cat, brands, min_score=min_score)
+    brands = matching.brand_hits(i.silver_table, i.products)
+    return matching.match_titles(i.silver_table, cat, brands, min_score=min_score)
 
 
 def resolve_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def match_listings_to_catalogue(spark: SparkSession, tables_dir: str) -> DataFra
 def match_method_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings, ambiguous listings and mean score per search term and match method."""
     i = Inputs(spark, tables_dir)
-    rows = i.silver.select("listing_key", "search_category").join(i.matches, "listing_key")
+    rows = i.silver_table.select("listing_key", "search_category").join(i.matches, "listing_key")
     return rows.groupBy("search_category", F.coalesce("method", F.lit("none")).alias("method")).agg(
         F.count(F.lit(1)).alias("listings"),
         F.count_if(F.col("ambiguous")).cast("bigint").alias("ambiguous"),

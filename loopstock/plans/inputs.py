@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopstock.functions import text
 from loopstock.operators import cleaning, lifecycle, matching
+from loopstock.session import materialize
 from loopstock.sources.tables import read_input
 
 
@@ -63,23 +65,32 @@ class Inputs:
         return self._derive(
             "valid",
             lambda: self.validated.filter(F.col("reject_reason").isNull()).withColumn(
-                "listing_key", F.regexp_extract("listing_url", r"^[^?#]*", 0)
+                "listing_key", text.listing_key(F.col("listing_url"))
             ),
         )
 
     @property
     def silver(self) -> DataFrame:
+        """Silver listings as a plan, for jobs that read them once."""
         return self._derive(
             "silver", lambda: cleaning.latest_listings(self.validated.filter(F.col("reject_reason").isNull()))
         )
 
+    @property
+    def silver_table(self) -> DataFrame:
+        """Silver listings written once, for jobs that read them in several branches."""
+        return self._derive("silver_table", lambda: materialize(self.silver, "silver"))
+
     @property
     def matches(self) -> DataFrame:
-        return self._derive("matches", lambda: matching.resolve_matches(self.silver, self.products))
+        """The resolved match of every Silver listing, written once."""
+        return self._derive(
+            "matches", lambda: materialize(matching.resolve_matches(self.silver_table, self.products), "matches")
+        )
 
     def priced(self, currency: str | None = "USD") -> DataFrame:
         return self._derive(
-            f"priced:{currency}", lambda: lifecycle.priced_matches(self.silver, self.matches, currency)
+            f"priced:{currency}", lambda: lifecycle.priced_matches(self.silver_table, self.matches, currency)
         )
 
     @property

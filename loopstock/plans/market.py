@@ -92,7 +92,7 @@ def sample_listings_by_category(
 def seller_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seller: listings, search terms, matched SKUs, share for parts and USD prices."""
     i = Inputs(spark, tables_dir)
-    rows = i.silver.filter(F.col("seller").isNotNull()).join(i.matches, "listing_key", "left")
+    rows = i.silver_table.filter(F.col("seller").isNotNull()).join(i.matches, "listing_key", "left")
     usd = F.col("currency") == F.lit("USD")
     return rows.groupBy("seller").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -115,7 +115,7 @@ def location_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _matched_with_category(i: Inputs) -> DataFrame:
     good = i.matches.filter(F.col("sku").isNotNull() & ~F.col("ambiguous")).select("listing_key", "sku")
-    return i.silver.join(good, "listing_key").join(i.products.select("sku", "category"), "sku")
+    return i.silver_table.join(good, "listing_key").join(i.products.select("sku", "category"), "sku")
 
 
 def condition_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def harvestable_component_supply(spark: SparkSession, tables_dir: str) -> DataFr
     row per SKU and component rather than one per listing and component.
     """
     i = Inputs(spark, tables_dir)
-    parts = lifecycle.priced_matches(i.silver, i.matches, None).filter(F.col("condition_grade") == "for_parts")
+    parts = lifecycle.priced_matches(i.silver_table, i.matches, None).filter(F.col("condition_grade") == "for_parts")
     per_sku = parts.groupBy("sku").agg(F.count(F.lit(1)).alias("listings"))
     reusable = lifecycle.distinct_bom(i.bom).filter(F.col("reusable") == F.lit(True))
     joined = per_sku.join(reusable, "sku")

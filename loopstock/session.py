@@ -73,3 +73,15 @@ def ship_to_executors(module: ModuleType) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Used where one derived table feeds several branches of a plan: every
+    branch then scans the written files (with column pruning and filter
+    pushdown) instead of recomputing the derivation, and the lineage is cut.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
