@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstock.operators import matching
+from loopstock.operators import graphs, matching, similarity
 from loopstock.plans import layers
 from loopstock.plans.inputs import Inputs
 from loopstock.session import run_folder
@@ -84,3 +84,32 @@ def load_catalogue_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog.ensure_namespace(spark, "silver", f"{root}/silver.db")
     catalog.overwrite_table(dim, "silver.products", f"{root}/silver/products")
     return catalog.read_table(spark, "silver.products")
+
+
+def sku_sibling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of catalogue SKUs whose normal forms are linked by one-edit steps."""
+    return graphs.sku_sibling_groups(Inputs(spark, tables_dir).products)
+
+
+def unmatched_code_groups(spark: SparkSession, tables_dir: str, min_code_length: int = 5) -> DataFrame:
+    """Unmatched Silver listings grouped by shared product codes, with each group's top code."""
+    i = Inputs(spark, tables_dir)
+    unmatched = i.matches.filter(F.col("sku").isNull()).select("listing_key")
+    codes = (
+        matching.extract_skus(i.silver_table.join(unmatched, "listing_key", "left_semi"))
+        .filter(F.length("code") >= min_code_length)
+        .select("listing_key", "code")
+    )
+    return graphs.code_groups(codes)
+
+
+def near_duplicate_listings(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Listings by different sellers whose titles are near copies, grouped."""
+    return similarity.near_duplicate_listings(Inputs(spark, tables_dir).silver_table, threshold)
+
+
+def title_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
+    """Unmatched Silver titles clustered by wording, each cluster named by its top tokens."""
+    i = Inputs(spark, tables_dir)
+    unmatched = i.matches.filter(F.col("sku").isNull()).select("listing_key")
+    return similarity.title_topic_clusters(i.silver_table.join(unmatched, "listing_key", "left_semi"), k=k)
