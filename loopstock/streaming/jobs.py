@@ -7,8 +7,9 @@ a stop at any point followed by a restart neither loses nor repeats a row:
   of output visible exactly once;
 * results that change over time (counts, latest rows, matches) are written
   by ``foreachBatch`` into a folder per micro-batch id.  A micro-batch that is
-  replayed after a failure overwrites its own folder, and readers take each
-  key from the newest batch that wrote it (:func:`read_batch_log`).
+  replayed after a failure overwrites its own folder; readers either take
+  each key from the newest batch that wrote it (:func:`read_batch_log`) or
+  add up per-batch partial results (:func:`read_hourly_counts`).
 
 ``trigger_once=True`` runs with ``availableNow``: everything that has arrived
 is processed in bounded micro-batches and the query stops; otherwise it runs
@@ -124,39 +125,46 @@ def start_hourly_listing_counts(
     source_dir: str,
     log_path: str,
     checkpoint_path: str,
-    allowed_lateness: str = "14 days",
     trigger_once: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Hourly scrape counts per search term, updated as scrapes stream in.
+    """Hourly scrape counts per search term, maintained as scrapes stream in.
 
     Event time is the cleaned ``scraped_at``; rows without it are left out.
-    The watermark keeps window state for ``allowed_lateness`` behind the
-    newest scrape seen, which must exceed how late rows can arrive.  Each
-    micro-batch writes the current counts of the windows it changed.
+    Each micro-batch counts its own rows per one-hour window and term and
+    writes those partial counts under its batch id; :func:`read_hourly_counts`
+    adds the partials up.  No window is ever closed, so a scrape that arrives
+    however late is still counted, and no state grows in the stream itself.
     """
     cleaned = cleaning.clean_listings(read_listing_stream(spark, source_dir, max_files_per_trigger))
-    timed = cleaned.filter(F.col("scraped_at").isNotNull()).withColumn(
-        "event_time", F.col("scraped_at").cast("timestamp")
+    timed = cleaned.filter(F.col("scraped_at").isNotNull()).select("search_category", "scraped_at")
+
+    def partial_counts(batch: DataFrame, batch_id: int) -> DataFrame:
+        start = F.date_trunc("hour", F.col("scraped_at")).cast("timestamp_ntz")
+        return batch.groupBy(start.alias("window_start"), "search_category").agg(
+            F.count(F.lit(1)).alias("scrapes")
+        )
+
+    writer = timed.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        batch_log_writer(log_path, partial_counts)
     )
-    counts = (
-        timed.withWatermark("event_time", allowed_lateness)
-        .groupBy(F.window("event_time", "1 hour"), "search_category")
-        .agg(F.count(F.lit(1)).alias("scrapes"))
+    return _trigger(writer, trigger_once, interval).start()
+
+
+def read_hourly_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current hourly counts: the partial counts of every micro-batch added up."""
+    return (
+        spark.read.parquet(log_path)
+        .groupBy("window_start", "search_category")
+        .agg(F.sum("scrapes").cast("bigint").alias("scrapes"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            "window_start",
+            (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             "search_category",
             "scrapes",
         )
     )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(batch_log_writer(log_path))
-    )
-    return _trigger(writer, trigger_once, interval).start()
 
 
 def start_latest_prices(
