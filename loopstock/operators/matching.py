@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopstock.functions import text
-from loopstock.session import broadcast_if_small
+from loopstock.session import broadcast_if_small, materialize
 
 STAGES = [("exact", 1), ("fuzzy", 2), ("title", 3)]
 
@@ -253,22 +253,29 @@ def resolve_matches(
 ) -> DataFrame:
     """One SKU, method, score and ambiguity flag for every listing.
 
-    Exact beats fuzzy, which beats title; the title stage only sees listings
-    with no code candidate, which is where most of its work would go.
+    Exact beats fuzzy, which beats title.  The code candidates (exact and
+    fuzzy) are written once to the shared checkpoint folder: they feed both
+    the final choice and the anti-join that leaves the title stage only the
+    listings without a code candidate, which is where most of its work would
+    otherwise go.
     """
     catalogue = catalogue_dimension(products)
     base = listings.select(key, "product_title")
     codes = extract_skus(base, key)
-    exact = match_exact(codes, catalogue, key)
-    fuzzy = match_fuzzy(codes, catalogue, key)
-    code_hits = exact.select(key).union(fuzzy.select(key))
-    rest = base.join(code_hits, key, "left_anti")
+    code_candidates = materialize(
+        match_exact(codes, catalogue, key)
+        .withColumn("stage", F.lit(1))
+        .withColumn("method", F.lit("exact"))
+        .unionByName(
+            match_fuzzy(codes, catalogue, key).withColumn("stage", F.lit(2)).withColumn("method", F.lit("fuzzy"))
+        ),
+        "code-candidates",
+    )
+    rest = base.join(code_candidates.select(key), key, "left_anti")
     brands = brand_hits(rest, products, key)
     title = match_titles(rest, catalogue, brands, key, min_score)
-    candidates = (
-        exact.withColumn("stage", F.lit(1)).withColumn("method", F.lit("exact"))
-        .unionByName(fuzzy.withColumn("stage", F.lit(2)).withColumn("method", F.lit("fuzzy")))
-        .unionByName(title.withColumn("stage", F.lit(3)).withColumn("method", F.lit("title")))
+    candidates = code_candidates.unionByName(
+        title.withColumn("stage", F.lit(3)).withColumn("method", F.lit("title"))
     )
     return choose_best(base, candidates, key)
 

@@ -53,7 +53,9 @@ def resale_examples(priced: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def resale_price_model(priced: DataFrame, products: DataFrame, seed: int = 7, max_iter: int = 40) -> DataFrame:
+def resale_price_model(
+    priced: DataFrame, products: DataFrame, seed: int = 7, max_iter: int = 15, step_size: float = 0.3
+) -> DataFrame:
     """Predict each listing's asking price from its product, condition grade and age.
 
     The model learns ln(price / list price) with gradient-boosted trees over
@@ -68,7 +70,13 @@ def resale_price_model(priced: DataFrame, products: DataFrame, seed: int = 7, ma
         inputCols=[f"{c}_idx" for c in cats] + ["log_list", "age_years"], outputCol="features"
     )
     gbt = GBTRegressor(
-        featuresCol="features", labelCol="log_ratio", maxDepth=5, maxIter=max_iter, maxBins=64, seed=seed
+        featuresCol="features",
+        labelCol="log_ratio",
+        maxDepth=5,
+        maxIter=max_iter,
+        stepSize=step_size,
+        maxBins=64,
+        seed=seed,
     )
     model = Pipeline(stages=_indexers(cats) + [assembler, gbt]).fit(examples.filter(F.col("split") == "train"))
     scored = model.transform(examples)

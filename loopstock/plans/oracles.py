@@ -581,6 +581,66 @@ FROM catalogue"""
 
 STREAM_CLAIMS_INGEST_SQL = "SELECT DISTINCT * FROM warranty_claims"
 
+RESPONSE_ITEMS = """
+parsed AS (
+  SELECT response_id, search_category, fetched_at, http_status, body,
+         coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS parseable
+  FROM search_responses
+),
+items AS (
+  SELECT response_id, search_category, fetched_at, item
+  FROM (SELECT response_id, search_category, fetched_at,
+               unnest(json_extract(body, '$.itemSummaries[*]')) AS item
+        FROM parsed WHERE parseable AND json_type(body, '$.itemSummaries') = 'ARRAY')
+  WHERE json_type(item) = 'OBJECT'
+)"""
+
+FLATTEN_SEARCH_RESPONSES_SQL = _with(RESPONSE_ITEMS) + """
+SELECT response_id, search_category,
+       json_extract_string(item, '$.title') AS product_title,
+       json_extract_string(item, '$.price.value') AS price,
+       json_extract_string(item, '$.price.currency') AS currency,
+       json_extract_string(item, '$.condition') AS condition,
+       json_extract_string(item, '$.seller.username') AS seller,
+       json_extract_string(item, '$.itemLocation.city') AS location,
+       json_extract_string(item, '$.itemWebUrl') AS listing_url,
+       strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS scraped_at
+FROM items"""
+
+SEARCH_TERM_YIELD_SQL = _with(RESPONSE_ITEMS) + """
+SELECT p.search_category, count(*)::BIGINT AS responses, count_if(p.http_status = 200)::BIGINT AS ok,
+       count_if(NOT p.parseable)::BIGINT AS unparseable,
+       count_if(p.parseable AND coalesce(i.n, 0) = 0)::BIGINT AS empty,
+       coalesce(sum(i.n), 0)::BIGINT AS items,
+       coalesce(any_value(u.urls), 0)::BIGINT AS distinct_urls
+FROM parsed p
+LEFT JOIN (SELECT response_id, count(*) AS n FROM items GROUP BY 1) i USING (response_id)
+LEFT JOIN (SELECT search_category, count(DISTINCT json_extract_string(item, '$.itemWebUrl')) AS urls
+           FROM items GROUP BY 1) u ON u.search_category = p.search_category
+GROUP BY p.search_category"""
+
+SELLER_FEEDBACK_PROFILE_SQL = _with(RESPONSE_ITEMS) + """,
+sellers AS (
+  SELECT json_extract_string(item, '$.seller.username') AS seller, json_extract_string(item, '$.itemId') AS item_id,
+         fetched_at, response_id,
+         TRY_CAST(json_extract_string(item, '$.seller.feedbackPercentage') AS DOUBLE) AS pct,
+         TRY_CAST(json_extract_string(item, '$.seller.feedbackScore') AS BIGINT) AS score
+  FROM items WHERE json_extract_string(item, '$.seller.username') IS NOT NULL
+),
+ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY seller ORDER BY fetched_at DESC, response_id DESC) AS r FROM sellers
+)
+SELECT seller, count(*)::BIGINT AS items, count(DISTINCT item_id)::BIGINT AS distinct_items,
+       max(pct) FILTER (WHERE r = 1) AS feedback_pct, max(score) FILTER (WHERE r = 1) AS feedback_score
+FROM ranked GROUP BY seller"""
+
+SEARCH_REQUESTS_SQL = """
+SELECT search_category, marketplace_id,
+       'https://api.resale.example/buy/browse/v1/item_summary/search?q='
+       || replace(replace(replace(url_encode(search_category), '%20', '+'), '*', '%2A'), '%7E', '~')
+       || '&limit=50' AS request_url
+FROM search_terms"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_listings": CLEAN_LISTINGS_SQL,
     "grade_condition": GRADE_CONDITION_SQL,
@@ -636,4 +696,8 @@ ORACLE_SQL: dict[str, str] = {
     "validate_bom": VALIDATE_BOM_SQL,
     "load_catalogue_dimension": LOAD_CATALOGUE_DIMENSION_SQL,
     "stream_claims_ingest": STREAM_CLAIMS_INGEST_SQL,
+    "flatten_search_responses": FLATTEN_SEARCH_RESPONSES_SQL,
+    "search_term_yield": SEARCH_TERM_YIELD_SQL,
+    "seller_feedback_profile": SELLER_FEEDBACK_PROFILE_SQL,
+    "search_requests": SEARCH_REQUESTS_SQL,
 }

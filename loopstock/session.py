@@ -37,16 +37,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder to cut its lineage.
-
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a local checkpoint.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` provably holds at most ``max_rows`` rows.
 
