@@ -150,7 +150,7 @@ def title_topic_clusters(listings: DataFrame, k: int = 12, seed: int = 7, top_te
                 weightCol="weight",
                 k=max(1, min(k, distinct_docs)),
                 seed=seed,
-                maxIter=30,
+                maxIter=20,
             ),
         ]
     )

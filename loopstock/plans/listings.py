@@ -113,9 +113,10 @@ def data_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing: scrapes, verbatim repeats, distinct terms and prices, first and last scrape.
 
-    Rows are counted per distinct raw row first (map-side), so verbatim
-    repeats collapse before the shuffle; the rows are partitioned by
-    ``listing_key`` once and every later aggregate reuses that partitioning.
+    Rows are counted per distinct raw row first, combined map-side, so
+    verbatim repeats collapse before the shuffle and that shuffle spreads by
+    the whole row; the per-listing aggregate then sees one row per distinct
+    scrape.
     """
     raw = Inputs(spark, tables_dir).raw_listings
     raw_cols = [F.col(n).alias(f"raw_{n}") for n in RAW_LISTING_FIELDS]
@@ -123,7 +124,7 @@ def listing_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = cleaned.filter(F.col("listing_url").isNotNull()).withColumn(
         "listing_key", text.listing_key(F.col("listing_url"))
     )
-    per_row = keyed.repartition("listing_key").groupBy(
+    per_row = keyed.groupBy(
         "listing_key", *[f"raw_{n}" for n in RAW_LISTING_FIELDS]
     ).agg(
         F.count(F.lit(1)).alias("n"),

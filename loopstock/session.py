@@ -2,8 +2,8 @@
 
 Jobs never pick a machine-local temporary folder.  Intermediate and output
 tables of the named jobs go under the shared folder the cluster names in
-``spark.checkpoint.dir``; the caller sets it (tests and local runs point it
-at a scratch folder of their own).
+``spark.checkpoint.dir`` (tests and local runs point it at a scratch folder
+of their own); without one they use the session's warehouse location.
 """
 
 from __future__ import annotations
@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, or an error if none is set."""
+    """The shared folder jobs write to.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
+    session names one; otherwise a ``_loopstock`` folder under the session's
+    warehouse location, which the catalog already requires to be shared.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -24,11 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loopstock"
     return root.rstrip("/")
 
 
