@@ -232,7 +232,10 @@ def harvestable_component_supply(spark: SparkSession, tables_dir: str) -> DataFr
     Listings are counted per SKU before meeting the BOM, so the join emits one
     row per SKU and component rather than one per listing and component.
     """
-    i = Inputs(spark, tables_dir)
+    return _harvestable_supply(Inputs(spark, tables_dir))
+
+
+def _harvestable_supply(i: Inputs) -> DataFrame:
     parts = lifecycle.priced_matches(i.silver_table, i.matches, None).filter(F.col("condition_grade") == "for_parts")
     per_sku = parts.groupBy("sku").agg(F.count(F.lit(1)).alias("listings"))
     reusable = lifecycle.distinct_bom(i.bom).filter(F.col("reusable") == F.lit(True))
@@ -309,3 +312,54 @@ def search_term_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
         "items",
         F.coalesce("distinct_urls", F.lit(0)).cast("bigint").alias("distinct_urls"),
     )
+
+
+def resale_price_index(spark: SparkSession, tables_dir: str, currency: str = "USD") -> DataFrame:
+    """Monthly median value retention (asking price / list price) per category and grade.
+
+    A price index for valuation dashboards: how second-hand prices of each
+    product category move month by month, per condition grade.
+    """
+    i = Inputs(spark, tables_dir)
+    rows = i.priced(currency).filter(F.col("scraped_at").isNotNull()).join(
+        i.products.select("sku", "category", "list_price").filter(F.col("list_price") > 0), "sku"
+    )
+    return rows.groupBy(
+        "category", "condition_grade", F.trunc(F.to_date("scraped_at"), "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("sku").cast("bigint").alias("skus"),
+        exact_median(F.col("price_amount").cast("double") / F.col("list_price").cast("double")).alias(
+            "median_retention"
+        ),
+    )
+
+
+def parts_supply_coverage(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+    """Whether parts harvested from broken units could cover repair demand, per component.
+
+    Supply: reusable units offered by Silver listings graded for_parts with an
+    unambiguous SKU (as in harvestable_component_supply).  Demand: repaired
+    valid claims naming the component in the last ``months`` months of claim
+    dates.  coverage = supply / demand, null without demand.
+    """
+    i = Inputs(spark, tables_dir)
+    supply = _harvestable_supply(i).select("component_id", "harvestable_units")
+    claims = i.valid_claims.filter(F.col("repaired") & F.col("component_id").isNotNull())
+    # The newest claim date, a one-row aggregate, sets the demand window.
+    last = claims.agg(F.max("claimed_on").alias("d")).first()["d"]
+    demand = (
+        claims.filter(F.col("claimed_on") > F.add_months(F.lit(last), -months)) if last else claims.limit(0)
+    ).groupBy("component_id").agg(F.count(F.lit(1)).alias("repair_demand"))
+    return (
+        i.components.select("component_id", "kind")
+        .join(supply, "component_id", "left")
+        .join(demand, "component_id", "left")
+        .select(
+            "component_id",
+            "kind",
+            F.coalesce("harvestable_units", F.lit(0)).cast("bigint").alias("harvestable_units"),
+            F.coalesce("repair_demand", F.lit(0)).cast("bigint").alias("repair_demand"),
+            safe_ratio(F.coalesce("harvestable_units", F.lit(0)), F.col("repair_demand")).alias("coverage"),
+        )
+    )

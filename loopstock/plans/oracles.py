@@ -634,6 +634,13 @@ SELECT seller, count(*)::BIGINT AS items, count(DISTINCT item_id)::BIGINT AS dis
        max(pct) FILTER (WHERE r = 1) AS feedback_pct, max(score) FILTER (WHERE r = 1) AS feedback_score
 FROM ranked GROUP BY seller"""
 
+RESALE_PRICE_INDEX_SQL = _with(*_MATCH_CHAIN, PRICED) + """
+SELECT p.category, x.condition_grade, date_trunc('month', x.scraped_at)::DATE AS month, count(*)::BIGINT AS listings,
+       count(DISTINCT x.sku)::BIGINT AS skus, median(x.price_amount::DOUBLE / p.list_price::DOUBLE) AS median_retention
+FROM priced x JOIN products p USING (sku)
+WHERE x.scraped_at IS NOT NULL AND p.list_price > 0
+GROUP BY 1, 2, 3"""
+
 SEARCH_REQUESTS_SQL = """
 SELECT search_category, marketplace_id,
        'https://api.resale.example/buy/browse/v1/item_summary/search?q='
@@ -700,4 +707,5 @@ ORACLE_SQL: dict[str, str] = {
     "search_term_yield": SEARCH_TERM_YIELD_SQL,
     "seller_feedback_profile": SELLER_FEEDBACK_PROFILE_SQL,
     "search_requests": SEARCH_REQUESTS_SQL,
+    "resale_price_index": RESALE_PRICE_INDEX_SQL,
 }
