@@ -333,3 +333,42 @@ def brand_circularity_ranking(scores: DataFrame, products: DataFrame) -> DataFra
         F.col("scored_products").cast("bigint"),
         "mean_score",
     )
+
+
+def market_summary(listings: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Listings, distinct sellers and min, median, mean and max asking price per group.
+
+    Groups by ``by`` (search term and condition grade by default) and always
+    by currency, since prices are never converted.
+    """
+    keys = list(by or ["search_category", "condition_grade"]) + ["currency"]
+    return listings.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("seller").cast("bigint").alias("sellers"),
+        F.min("price_amount").alias("min_price"),
+        exact_median(F.col("price_amount")).alias("median_price"),
+        F.avg("price_amount").cast("double").alias("mean_price"),
+        F.max("price_amount").alias("max_price"),
+    )
+
+
+def circularity_score(
+    products: DataFrame,
+    priced: DataFrame,
+    bom: DataFrame,
+    claims: DataFrame,
+    weights: dict[str, float] | None = None,
+    level: str = "product",
+    components: DataFrame | None = None,
+) -> DataFrame:
+    """The circularity score per product (``level="product"``) or per component."""
+    scores = circularity_score_products(
+        products, priced, join_bom(products, bom), join_warranty(products, claims), weights
+    )
+    if level == "product":
+        return scores
+    if level == "component":
+        if components is None:
+            raise ValueError("component scores need the components table")
+        return circularity_score_components(components, products, bom, claims, scores, weights)
+    raise ValueError(f"unknown level {level!r}; use 'product' or 'component'")

@@ -64,7 +64,7 @@ def ingest_bronze(
     before and after the write are reported with a ten-row preview.
     """
     feed = feeds.read_json_feed(spark, feed_path, multiline=multiline)
-    rows = tag_lineage(feed.drop("source"), source, ingested_at)
+    rows = tag_lineage(feed, source, ingested_at)
     cols = [c for c in rows.columns if c != "_corrupt_record"] + ["_corrupt_record"]
     layer = name.split(".")[0]
     catalog.ensure_namespace(spark, layer, f"{root}/{layer}.db")
@@ -82,8 +82,14 @@ class SilverReport:
 
     @property
     def balanced(self) -> bool:
-        """Silver + rejected + superseded rows account for every Bronze row."""
-        return self.silver_rows + self.rejected_rows + self.superseded_rows == self.bronze_rows
+        """Silver + rejected + superseded rows account for every Bronze row.
+
+        Superseded rows (valid scrapes replaced by a newer one) can never be
+        negative: Silver holds at most one row per valid row.
+        """
+        return self.superseded_rows >= 0 and (
+            self.silver_rows + self.rejected_rows + self.superseded_rows == self.bronze_rows
+        )
 
 
 def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> SilverReport:
@@ -95,20 +101,13 @@ def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> SilverRep
         "silver.listings",
         root,
     )
-    counts = validated.agg(
-        F.count(F.lit(1)).alias("bronze"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    ).first()
+    # Counts come from the Bronze input and the written tables, so validation
+    # is not run a third time just to count.
+    bronze_rows = bronze.count()
+    rejected_rows = rejects.count()
     silver_rows = silver.count()
-    valid_rows = counts["bronze"] - counts["rejected"]
-    return SilverReport(
-        silver,
-        rejects,
-        counts["bronze"],
-        silver_rows,
-        counts["rejected"],
-        valid_rows - silver_rows,
-    )
+    superseded = bronze_rows - rejected_rows - silver_rows
+    return SilverReport(silver, rejects, bronze_rows, silver_rows, rejected_rows, superseded)
 
 
 def build_matches(spark: SparkSession, silver: DataFrame, products: DataFrame, root: str) -> DataFrame:

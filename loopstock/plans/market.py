@@ -15,15 +15,7 @@ from loopstock.schemas import MONEY_SUM
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Asking-price statistics and seller counts per search term, grade and currency."""
-    s = Inputs(spark, tables_dir).silver
-    return s.groupBy("search_category", "condition_grade", "currency").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count_distinct("seller").cast("bigint").alias("sellers"),
-        F.min("price_amount").alias("min_price"),
-        exact_median(F.col("price_amount")).alias("median_price"),
-        F.avg("price_amount").cast("double").alias("mean_price"),
-        F.max("price_amount").alias("max_price"),
-    )
+    return lifecycle.market_summary(Inputs(spark, tables_dir).silver)
 
 
 def approx_distinct_sellers(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:

@@ -14,6 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def tag_source(df: DataFrame, source: str) -> DataFrame:
+    """Add a constant ``source`` label, replacing any existing column of that name."""
+    return df.withColumn("source", F.lit(source))
+
+
+def stamp_ingested_at(df: DataFrame, at=None) -> DataFrame:
+    """Add ``ingested_at``: one timestamp shared by the whole load (the query's time by default)."""
+    ts = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    return df.withColumn("ingested_at", ts)
+
+
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the layer's namespace if it is missing."""
     if location:

@@ -154,8 +154,9 @@ def extract_html_listings(
 
 def tag_lineage(df: DataFrame, source: str, at=None) -> DataFrame:
     """Add a constant ``source`` (replacing any) and one ``ingested_at`` per load."""
-    ts = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    return df.withColumn("source", F.lit(source)).withColumn("ingested_at", ts)
+    from loopstock.sources.catalog import stamp_ingested_at, tag_source
+
+    return stamp_ingested_at(tag_source(df, source), at)
 
 
 # The parser runs in Python workers.  Pickling this module by value lets the

@@ -78,6 +78,11 @@ def project_listings(items: DataFrame) -> DataFrame:
     )
 
 
+def tag_search_category(items: DataFrame, term_col: str = "search_category") -> DataFrame:
+    """Label each item with the search term of the request that returned it."""
+    return items.withColumn("search_category", F.col(term_col))
+
+
 def stamp_scraped_at(df: DataFrame, at: F.Column | None = None) -> DataFrame:
     """Add ``scraped_at`` as ``yyyy-MM-dd HH:mm:ss`` UTC text.
 
@@ -94,7 +99,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     ``search_category`` is the request's term, ``scraped_at`` the fetch time in
     UTC.  Nothing is trimmed, cast or deduplicated.
     """
-    items = explode_items(parse_responses(responses))
+    items = tag_search_category(explode_items(parse_responses(responses)))
     flat = project_listings(items)
     flat = stamp_scraped_at(flat, F.col("fetched_at"))
     return flat.select(

@@ -27,6 +27,8 @@ def test_silver_rejected_superseded_sum_to_bronze(spark, sf_dir, odd_dir, which)
     report = layers.build_silver(spark, raw, run_folder(spark, "silver-law"))
     assert report.balanced
     assert report.bronze_rows == raw.count()
+    valid = cleaning.prepare_listings(raw).filter(F.col("reject_reason").isNull()).count()
+    assert report.silver_rows + report.superseded_rows == valid
     assert report.silver.select("listing_key").distinct().count() == report.silver_rows
 
 
