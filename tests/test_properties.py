@@ -165,3 +165,47 @@ def test_matching_plans_have_no_cartesian_join(spark, sf_dir):
     i = Inputs(spark, sf_dir)
     plan = matching.resolve_matches(i.silver_table, i.products)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_approx_quartiles_within_rank_tolerance(spark, sf_dir):
+    i = Inputs(spark, sf_dir)
+    q = market.approx_price_quantiles(spark, sf_dir).collect()
+    rows = i.priced().join(i.products.select("sku", "category"), "sku").select(
+        "category", "condition_grade", "price_amount"
+    ).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["category"], r["condition_grade"]), []).append(r["price_amount"])
+    assert len(q) == len(groups)
+    for r in q:
+        values = sorted(groups[(r["category"], r["condition_grade"])])
+        n = len(values)
+        assert r["listings"] == n
+        tol = max(1, 0.01 * n)
+        for p, v in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - tol <= p * n <= hi + tol
+
+
+def test_survival_curves_fall_within_unit_interval(spark, sf_dir):
+    from pyspark.sql import Window
+
+    from loopstock.plans import reliability
+
+    curve = reliability.component_survival_curve(spark, sf_dir)
+    w = Window.partitionBy("component_id").orderBy("age_quarter")
+    checked = curve.withColumn("prev", F.lag("survival").over(w))
+    assert checked.filter((F.col("survival") < 0) | (F.col("survival") > 1)).count() == 0
+    assert checked.filter(F.col("prev").isNotNull() & (F.col("survival") > F.col("prev") + 1e-12)).count() == 0
+
+
+def test_forecast_is_non_negative_with_a_band(spark, sf_dir):
+    from loopstock.plans import reliability
+
+    fc = reliability.claims_forecast(spark, sf_dir)
+    categories = spark.read.parquet(f"{sf_dir}/products.parquet").select("category").distinct().count()
+    assert fc.count() == 12 * categories
+    assert fc.filter(
+        (F.col("forecast_claims") < 0) | (F.col("lower") > F.col("forecast_claims")) | (F.col("upper") < F.col("forecast_claims"))
+    ).count() == 0
