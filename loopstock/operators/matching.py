@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopstock.functions import text
-from loopstock.session import broadcast_if_small, materialize
+from loopstock.session import broadcast_if_small, cache_for_reuse
 
 STAGES = [("exact", 1), ("fuzzy", 2), ("title", 3)]
 
@@ -249,28 +249,34 @@ def choose_best(keys: DataFrame, candidates: DataFrame, key: str = "listing_key"
 
 
 def resolve_matches(
-    listings: DataFrame, products: DataFrame, key: str = "listing_key", min_score: float = 0.75
+    listings: DataFrame,
+    products: DataFrame,
+    key: str = "listing_key",
+    min_score: float = 0.75,
+    keep_candidates: bool = True,
 ) -> DataFrame:
     """One SKU, method, score and ambiguity flag for every listing.
 
     Exact beats fuzzy, which beats title.  The code candidates (exact and
-    fuzzy) are written once to the shared checkpoint folder: they feed both
-    the final choice and the anti-join that leaves the title stage only the
-    listings without a code candidate, which is where most of its work would
-    otherwise go.
+    fuzzy) are computed once and kept: they feed both the final choice and
+    the anti-join that leaves the title stage only the listings without a
+    code candidate, which is where most of its work would otherwise go.
+    Pass ``keep_candidates=False`` where nothing may stay cached after the
+    result is written (micro-batches of a long-running stream).
     """
     catalogue = catalogue_dimension(products)
     base = listings.select(key, "product_title")
     codes = extract_skus(base, key)
-    code_candidates = materialize(
+    code_candidates = (
         match_exact(codes, catalogue, key)
         .withColumn("stage", F.lit(1))
         .withColumn("method", F.lit("exact"))
         .unionByName(
             match_fuzzy(codes, catalogue, key).withColumn("stage", F.lit(2)).withColumn("method", F.lit("fuzzy"))
-        ),
-        "code-candidates",
+        )
     )
+    if keep_candidates:
+        code_candidates = cache_for_reuse(code_candidates)
     rest = base.join(code_candidates.select(key), key, "left_anti")
     brands = brand_hits(rest, products, key)
     title = match_titles(rest, catalogue, brands, key, min_score)

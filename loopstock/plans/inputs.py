@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loopstock.functions import text
 from loopstock.operators import cleaning, lifecycle, matching
-from loopstock.session import materialize
+from loopstock.session import cache_for_reuse
 from loopstock.sources.tables import read_input
 
 
@@ -78,14 +78,14 @@ class Inputs:
 
     @property
     def silver_table(self) -> DataFrame:
-        """Silver listings written once, for jobs that read them in several branches."""
-        return self._derive("silver_table", lambda: materialize(self.silver, "silver"))
+        """Silver listings computed once, for jobs that read them in several branches."""
+        return self._derive("silver_table", lambda: cache_for_reuse(self.silver))
 
     @property
     def matches(self) -> DataFrame:
-        """The resolved match of every Silver listing, written once."""
+        """The resolved match of every Silver listing, computed once."""
         return self._derive(
-            "matches", lambda: materialize(matching.resolve_matches(self.silver_table, self.products), "matches")
+            "matches", lambda: cache_for_reuse(matching.resolve_matches(self.silver_table, self.products))
         )
 
     def priced(self, currency: str | None = "USD") -> DataFrame:

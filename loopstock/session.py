@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from types import ModuleType
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,19 @@ def ship_to_executors(module: ModuleType) -> None:
     cloudpickle.register_pickle_by_value(module)
 
 
+def cache_for_reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it for the branches of the same job that reuse it.
+
+    The rows are kept in executor memory, spilling to local disk; blocks lost
+    with an executor are recomputed from the lineage, so the job survives the
+    loss.  Use :func:`materialize` where the lineage itself must be cut
+    (iterations, or rewriting the files a plan reads).
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 

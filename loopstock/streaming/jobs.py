@@ -227,7 +227,7 @@ def start_match_new_listings(
         rows = batch.withColumn("row_id", F.monotonically_increasing_id()).withColumn(
             "listing_key", text.listing_key(F.col("listing_url"))
         )
-        decided = matching.resolve_matches(rows, products, key="row_id")
+        decided = matching.resolve_matches(rows, products, key="row_id", keep_candidates=False)
         return rows.select("row_id", "listing_key", "listing_url", "scraped_at").join(decided, "row_id").drop("row_id")
 
     writer = valid.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
