@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopstock.functions.stats import count_where, nearest_rank
+from loopstock.functions.time import utc_wall_clock
 from loopstock.plans.inputs import Inputs
 from loopstock.schemas import MONEY_SUM
 from loopstock.session import run_folder
@@ -109,8 +110,8 @@ CLAIM_REJECT_REASONS = ["unknown_sku", "missing_claim_date", "claim_before_sale"
 def validated_claims(claims: DataFrame, products: DataFrame, late_after_days: int = 30) -> DataFrame:
     """One row per claim id with ``reject_reason`` and ``filed_late``.
 
-    ``filed_late`` is true when the filing date is more than
-    ``late_after_days`` after the claim date.
+    ``filed_late`` is true when the filing date (in UTC, whatever the
+    session time zone) is more than ``late_after_days`` after the claim date.
     """
     once = claims.dropDuplicates(["claim_id"])
     known = products.select("sku").distinct().withColumn("_known", F.lit(True))
@@ -120,7 +121,7 @@ def validated_claims(claims: DataFrame, products: DataFrame, late_after_days: in
         .when(F.col("claimed_on").isNull(), F.lit("missing_claim_date"))
         .when(F.col("claimed_on") < F.col("sold_on"), F.lit("claim_before_sale"))
     )
-    filed_date = F.to_date(F.col("filed_at"))
+    filed_date = F.to_date(utc_wall_clock(F.col("filed_at")))
     late = F.when(
         F.col("claimed_on").isNotNull(), F.datediff(filed_date, F.col("claimed_on")) > late_after_days
     )
