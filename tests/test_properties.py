@@ -209,3 +209,23 @@ def test_forecast_is_non_negative_with_a_band(spark, sf_dir):
     assert fc.filter(
         (F.col("forecast_claims") < 0) | (F.col("lower") > F.col("forecast_claims")) | (F.col("upper") < F.col("forecast_claims"))
     ).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
+    from loopstock.plans import bronze, claims, history
+
+    def run():
+        late = claims.validate_warranty_claims(spark, sf_dir).select("claim_id", "filed_late")
+        flat = bronze.flatten_search_responses(spark, sf_dir).select("response_id", "scraped_at").distinct()
+        days = history.days_on_market(spark, sf_dir).select("listing_key", "days_listed")
+        return [spark.createDataFrame(df.collect(), df.schema) for df in (late, flat, days)]
+
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for a, b in zip(before, after):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
