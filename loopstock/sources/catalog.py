@@ -94,7 +94,8 @@ def load_snapshot(
     spark = df.sparkSession
     namespace = name.split(".")[0] if "." in name else None
     if namespace:
-        ensure_namespace(spark, namespace)
+        # The namespace lives beside the table's own folder, not in the working directory.
+        ensure_namespace(spark, namespace, f"{path.rstrip('/').rsplit('/', 2)[0]}/{namespace}.db")
     before = df.count()
     overwrite_table(df, name, path, format)
     table = read_table(spark, name)
