@@ -229,3 +229,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
         spark.conf.set("spark.sql.session.timeZone", old)
     for a, b in zip(before, after):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_parts_coverage_agrees_with_harvestable_supply(spark, sf_dir):
+    supply = {
+        r["component_id"]: r["harvestable_units"] for r in market.harvestable_component_supply(spark, sf_dir).collect()
+    }
+    rows = market.parts_supply_coverage(spark, sf_dir).collect()
+    assert len(rows) == spark.read.parquet(f"{sf_dir}/components.parquet").count()
+    for r in rows:
+        assert r["harvestable_units"] == supply.get(r["component_id"], 0)
+        if r["repair_demand"] == 0:
+            assert r["coverage"] is None
+        else:
+            assert abs(r["coverage"] - r["harvestable_units"] / r["repair_demand"]) < 1e-12
