@@ -243,3 +243,23 @@ def test_parts_coverage_agrees_with_harvestable_supply(spark, sf_dir):
             assert r["coverage"] is None
         else:
             assert abs(r["coverage"] - r["harvestable_units"] / r["repair_demand"]) < 1e-12
+
+
+def test_page_listing_counts_match_markup(spark, sf_dir, duck):
+    from loopstock.sources import pages
+
+    got = {
+        r["page_id"]: r["n"]
+        for r in pages.extract_html_listings(spark.read.parquet(f"{sf_dir}/listing_pages.parquet"))
+        .groupBy("page_id")
+        .count()
+        .withColumnRenamed("count", "n")
+        .collect()
+    }
+    sql = r"""
+    SELECT page_id, len(regexp_extract_all(
+             regexp_replace(html, '(?s)<script.*?</script>|<style.*?</style>|<!--.*?-->', '', 'g'),
+             'class="(?:[^"]*\s)?listing(?:\s[^"]*)?"')) AS n
+    FROM listing_pages"""
+    expected = {pid: n for pid, n in duck.execute(sql).fetchall() if n > 0}
+    assert got == expected
