@@ -564,7 +564,7 @@ SELECT c.*,
        CASE WHEN c.sku NOT IN (SELECT sku FROM products) THEN 'unknown_sku'
             WHEN c.claimed_on IS NULL THEN 'missing_claim_date'
             WHEN c.claimed_on < c.sold_on THEN 'claim_before_sale' END AS reject_reason,
-       CASE WHEN c.claimed_on IS NOT NULL THEN (c.filed_at::DATE - c.claimed_on) > 30 END AS filed_late
+       CASE WHEN c.claimed_on IS NOT NULL THEN (timezone('UTC', c.filed_at)::DATE - c.claimed_on) > 30 END AS filed_late
 FROM (SELECT DISTINCT * FROM warranty_claims) c"""
 
 VALIDATE_BOM_SQL = """
@@ -604,7 +604,7 @@ SELECT response_id, search_category,
        json_extract_string(item, '$.seller.username') AS seller,
        json_extract_string(item, '$.itemLocation.city') AS location,
        json_extract_string(item, '$.itemWebUrl') AS listing_url,
-       strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS scraped_at
+       strftime(timezone('UTC', fetched_at), '%Y-%m-%d %H:%M:%S') AS scraped_at
 FROM items"""
 
 SEARCH_TERM_YIELD_SQL = _with(RESPONSE_ITEMS) + """
