@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstock.llm import quality_rules, token_files
+from loopstock.llm import decontamination, quality_rules, sentence_pieces, token_counts, token_files, warc
+from loopstock.llm.expressions import text_key
+from loopstock.session import materialize, run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +43,51 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenize every document into binary token files; return where each document's ids stand in them."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         return token_files.tokenize_corpus(table(spark, folder, "documents"), file.read())
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as a WARC record, read the archives back and report each record and its payload."""
+    path = run_folder(spark, "warc")
+    warc.write_archive(table(spark, folder, "pages"), path, captured_at="2025-01-01T00:00:00Z")
+    records = materialize(
+        warc.read_archive(spark, path).select(
+            "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+        ),
+        "warc-records",
+    )
+    return warc.restore(records, "payload_bytes")
+
+
+def token_counts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the unigram reading of a public vocabulary."""
+    pieces = token_counts.vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return token_counts.count_tokens(table(spark, folder, "documents"), pieces)
+
+
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie inside benchmark passages, and which items they come from."""
+    docs = table(spark, folder, "documents")
+    hits = decontamination.contamination(docs, table(spark, folder, "benchmark")).withColumnsRenamed(
+        {"doc_id": "hit_id", "text_key": "hit_key"}
+    )
+    counted = docs.select(
+        "doc_id", text_key().alias("text_key"), F.size(decontamination.plain_words(F.col("text"))).cast("long").alias("n_words")
+    )
+    same = counted["doc_id"].eqNullSafe(hits["hit_id"]) & (counted["text_key"] == hits["hit_key"])
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return counted.join(hits, same, "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        F.col("n_hit").isNotNull().alias("contaminated"),
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, with the text that decoding them gives back."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = sentence_pieces.encode_texts(table(spark, folder, "documents"), model)
+    return sentence_pieces.decode_ids(encoded, model).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
