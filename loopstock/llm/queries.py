@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstock.llm import decontamination, quality_rules, sentence_pieces, token_counts, token_files, warc
+from loopstock.llm import (
+    decontamination,
+    quality_rules,
+    repeated_passages,
+    sentence_pieces,
+    similar_sets,
+    token_counts,
+    token_files,
+    warc,
+)
 from loopstock.llm.expressions import text_key
 from loopstock.session import materialize, run_folder
 
@@ -91,3 +100,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         model = file.read()
     encoded = sentence_pieces.encode_texts(table(spark, folder, "documents"), model)
     return sentence_pieces.decode_ids(encoded, model).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeated passages cover, and a digest of what is left without them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and how many word shingles it has."""
+    groups = similar_sets.group_similar(table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
