@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopstock.llm import (
+    byte_network,
     decontamination,
     quality_rules,
     repeated_passages,
@@ -112,3 +113,17 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and how many word shingles it has."""
     groups = similar_sets.group_similar(table(spark, folder, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def part_of(parts: int) -> Column:
+    """A stable part from 0 to ``parts`` - 1 for each document id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality; a fifth of the ids is never trained on."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    network = byte_network.train_on(docs, labels.filter(part_of(5) != 0), "quality")
+    return byte_network.score_texts(docs, network).select(
+        "doc_id", (part_of(5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
+    )

@@ -196,7 +196,7 @@ def match_runs(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
     """``doc_id, text_key, ranges``: start positions (from a to before b) of repeated stretches, for documents with any."""
-    runs = materialize(list_runs(docs, length), "passage-runs")
+    runs = list_runs(docs, length)  # listed again for the last join, which takes less disk than keeping them
     variants = runs.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("doc_id", "text_key", "start", "n")).alias("first"),

@@ -108,7 +108,7 @@ def signatures(owner: np.ndarray, value: np.ndarray, size: np.ndarray) -> tuple[
         for b in np.unique((band + shift)[mine]).tolist():
             chosen = mine & (band + shift == b)
             bound = most_different(math.ceil(BAND ** (b + 1)))
-            segments = bound + 1 + max(3, bound // 8)
+            segments = bound + 1 + 2 + bound // 16
             member = np.flatnonzero(chosen[owner])
             text, element = owner[member], value[member]
             # The segment comes from the high bits, so elements sorted by hash are sorted by segment.
@@ -157,14 +157,26 @@ def list_nodes(docs: DataFrame) -> DataFrame:
     return over_sets(docs, make, f"doc_id {dict(docs.dtypes)['doc_id']}, text_key bigint, n_shingles bigint, node bigint")
 
 
+def mark(node: Column) -> Column:
+    """31 bits of a node, which stand for it in the index."""
+    return node.bitwiseAND(0x7FFFFFFF)
+
+
 def list_signatures(docs: DataFrame) -> DataFrame:
-    """``key, node, spare``: the index entries of every document."""
+    """``key, holder``: the index entries of every document.
+
+    ``holder`` packs the mark of the node with the number of entries that the
+    node can do without in that band.
+    """
 
     def make(ids, keys, owner, value, size, digest):
-        text, key, spare = signatures(owner, value, size)
-        return [pa.array(key.view(np.int64)), pa.array(digest[text]), pa.array(spare.astype(np.int32))], ["key", "node", "spare"]
+        once = np.zeros(len(digest), bool)
+        once[np.unique(digest, return_index=True)[1]] = True
+        text, key, spare = signatures(owner[once[owner]], value[once[owner]], np.where(once, size, 0))
+        holder = ((digest[text] & 0x7FFFFFFF) << 8) | np.minimum(spare, 255)
+        return [pa.array(key.view(np.int64)), pa.array(holder)], ["key", "holder"]
 
-    return over_sets(docs, make, "key bigint, node bigint, spare int")
+    return over_sets(docs, make, "key bigint, holder bigint")
 
 
 def list_sets(docs: DataFrame) -> DataFrame:
@@ -207,12 +219,20 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int = 80) -> DataFrame:
 
 def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``a, b``: links between nodes that connect every group of similar sets."""
-    entries = list_signatures(docs)
-    # Keys that two different nodes share; 31 bits of the node tell them apart before the shuffle.
-    mark = F.col("node").bitwiseAND(0x7FFFFFFF).cast("int")
-    shared = entries.groupBy("key").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.count(F.lit(1)).alias("holders"))
-    shared = shared.filter("low <> high").select("key", "holders")
-    held = materialize(entries.join(shared, "key").distinct(), "shared-segments")
+    # Entries of keys that two different nodes share. Sorting spills, so a common key costs no memory.
+    same_key = Window.partitionBy("key")
+    holder_mark = F.shiftright("holder", 8)
+    shared = (
+        list_signatures(docs)
+        .withColumns({"low": F.min("holder").over(same_key), "high": F.max("holder").over(same_key)})
+        .filter(F.shiftright("low", 8) < F.shiftright("high", 8))
+        .select("key", holder_mark.alias("mark"), F.col("holder").bitwiseAND(255).alias("spare"))
+        .distinct()
+    )
+    # Nodes that share a mark by chance are all taken; links are confirmed on the sets.
+    marked = nodes.select("node", mark(F.col("node")).alias("mark")).distinct()
+    held = materialize(shared.join(marked, "mark").select("key", "node", "spare"), "shared-segments")
+    common = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("leader"))
     one_each = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
     wanted = one_each.join(held.select("node").distinct(), "node").select(
         F.col("doc.doc_id").alias("_id"), F.col("doc.text_key").alias("_key")
@@ -221,8 +241,7 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     sets = materialize(list_sets(texts).dropDuplicates(["node"]), "shingle-sets")
     sizes = sets.select("node", "size", "sketch")
 
-    leaders = held.groupBy("key").agg(F.min("node").alias("leader"))
-    led = held.join(leaders, "key").groupBy("node").agg(F.min("leader").alias("leader")).filter("leader <> node")
+    led = held.join(common, "key").groupBy("node").agg(F.min("leader").alias("leader")).filter("leader <> node")
     near = (
         led.join(sizes.alias("x"), led["node"] == F.col("x.node"))
         .join(sizes.alias("y"), led["leader"] == F.col("y.node"))
@@ -237,7 +256,7 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     labels = sizes.join(first.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").select(
         "node", "size", "sketch", F.coalesce("label", "node").alias("label")
     )
-    entry = held.select("key", "node", (dearest > F.col("spare")).alias("kept")).join(labels, "node")
+    entry = held.join(common, "key").select("key", "node", (dearest > F.col("spare")).alias("kept")).join(labels, "node")
     rest = (
         entry.alias("x")
         .join(entry.alias("y"), F.col("x.key") == F.col("y.key"))
