@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loopstock.llm import (
     byte_network,
+    context_trees,
     decontamination,
     quality_rules,
     repeated_passages,
@@ -127,3 +128,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return byte_network.score_texts(docs, network).select(
         "doc_id", (part_of(5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a byte model and a word model of the corpus.
+
+    A seventh of the ids is held out: scored, but not learned from.
+    """
+    return context_trees.score_texts(table(spark, folder, "documents"), part_of(7) == 2)
