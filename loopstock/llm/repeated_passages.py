@@ -237,11 +237,8 @@ def spans(ranges: list[dict], length: int) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
-    """``docs`` with ``kept`` (the bytes left of the text), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
-
-    Columns of ``docs`` with those names are replaced.
-    """
+def with_cut(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """``docs`` with ``_cut``: the bytes left of the text, and the bytes and stretches removed."""
     found = repeated_ranges(docs, length, keep_first).withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "ranges": "_ranges"})
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (text_key() == found["_key"]), "left")
 
@@ -257,19 +254,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = False)
 
     plain = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     whole = F.struct(plain.alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
-    return (
-        joined.withColumn("_cut", F.when(F.col("_ranges").isNull(), whole).otherwise(cut(plain, "_ranges")))
-        .withColumns(
-            {
-                "kept": F.col("_cut.kept"),
-                "n_bytes": F.octet_length(plain).cast("long"),
-                "n_removed": F.col("_cut.n_removed"),
-                "n_spans": F.col("_cut.n_spans"),
-                "kept_sha256": F.sha2(F.col("_cut.kept"), 256),
-            }
-        )
-        .drop("_id", "_key", "_ranges", "_cut")
-    )
+    part = F.when(F.col("_ranges").isNull(), whole).otherwise(cut(plain, "_ranges"))
+    return joined.withColumn("_cut", part).drop("_id", "_key", "_ranges")
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
+    """``docs`` with ``kept`` (the bytes left of the text), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
+
+    Columns of ``docs`` with those names are replaced.
+    """
+    columns = {
+        "kept": F.col("_cut.kept"),
+        "n_bytes": F.octet_length(F.coalesce("text", F.lit(""))).cast("long"),
+        "n_removed": F.col("_cut.n_removed"),
+        "n_spans": F.col("_cut.n_spans"),
+        "kept_sha256": F.sha2(F.col("_cut.kept"), 256),
+    }
+    return with_cut(docs, length, keep_first).withColumns(columns).drop("_cut")
 
 
 def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -279,15 +280,14 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     follows the new text; documents with nothing left are dropped, except those
     that had no text before.
     """
-    cut = remove_repeats(docs, length, keep_first=True)
-    shorter = F.try_validate_utf8(F.col("kept").cast("string"))
 
     @F.udf("string", useArrow=True)
     def readable(kept):
         return bytes(kept).decode("utf-8", "ignore")
 
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.coalesce(shorter, readable("kept")))
-    rest = cut.filter("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
+    cut, removed = with_cut(docs, length, keep_first=True), F.col("_cut.n_removed")
+    rest = cut.filter((removed == 0) | (F.octet_length("_cut.kept") > 0))
+    rest = rest.withColumn("text", F.when(removed == 0, F.col("text")).otherwise(readable("_cut.kept")))
     if "n_chars" in docs.columns:
-        rest = rest.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
+        rest = rest.withColumn("n_chars", F.when(removed == 0, F.col("n_chars")).otherwise(F.length("text")).cast(dict(docs.dtypes)["n_chars"]))
     return rest.select(docs.columns)

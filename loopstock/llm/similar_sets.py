@@ -16,8 +16,9 @@ so it is enough to compare sets that share the contents of a segment.
   entries each, so the cost never favours them at this similarity and length.
 
 Documents with the same shingles are one node of the search from the start.
-A node is first compared with one leader, the smallest node it shares a segment
-with; groups of near copies mostly collapse there.  Nodes still apart are
+Every segment is led by the node whose contents most others share, and a node is
+first compared with the leader it meets in most segments; groups of near copies
+mostly collapse there.  Nodes still apart are
 compared pairwise within their segments, after a parity sketch of 1024 bits,
 which never exceeds the true difference, has ruled out most pairs inside the
 join.  Every link is confirmed on the full sets.
@@ -108,7 +109,7 @@ def signatures(owner: np.ndarray, value: np.ndarray, size: np.ndarray) -> tuple[
         for b in np.unique((band + shift)[mine]).tolist():
             chosen = mine & (band + shift == b)
             bound = most_different(math.ceil(BAND ** (b + 1)))
-            segments = bound + 1 + 2 + bound // 16
+            segments = bound + 3 + bound // 4  # about a fifth of them stay empty in the smallest sets of a band
             member = np.flatnonzero(chosen[owner])
             text, element = owner[member], value[member]
             # The segment comes from the high bits, so elements sorted by hash are sorted by segment.
@@ -232,7 +233,7 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     # Nodes that share a mark by chance are all taken; links are confirmed on the sets.
     marked = nodes.select("node", mark(F.col("node")).alias("mark")).distinct()
     held = materialize(shared.join(marked, "mark").select("key", "node", "spare"), "shared-segments")
-    common = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("leader"))
+    common = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
     one_each = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
     wanted = one_each.join(held.select("node").distinct(), "node").select(
         F.col("doc.doc_id").alias("_id"), F.col("doc.text_key").alias("_key")
@@ -241,7 +242,17 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     sets = materialize(list_sets(texts).dropDuplicates(["node"]), "shingle-sets")
     sizes = sets.select("node", "size", "sketch")
 
-    led = held.join(common, "key").groupBy("node").agg(F.min("leader").alias("leader")).filter("leader <> node")
+    # The node whose segments most others have is nearest to the middle of its group.
+    central = held.join(common, "key").groupBy("node").agg(F.sum("holders").alias("weight"))
+    leaders = held.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"))
+    led = (
+        held.join(leaders, "key")
+        .filter("leader <> node")
+        .groupBy("node", "leader")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("node")
+        .agg(F.max(F.struct("n", "leader"))["leader"].alias("leader"))
+    )
     near = (
         led.join(sizes.alias("x"), led["node"] == F.col("x.node"))
         .join(sizes.alias("y"), led["leader"] == F.col("y.node"))
@@ -253,10 +264,18 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     dearest = F.row_number().over(
         Window.partitionBy("node", "spare").orderBy(F.col("holders").desc(), "key")
     )
-    labels = sizes.join(first.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").select(
-        "node", "size", "sketch", F.coalesce("label", "node").alias("label")
+    labels = held.select("node").distinct().join(
+        first.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left"
+    )
+    entry = (
+        held.join(common, "key")
+        .select("key", "node", (dearest > F.col("spare")).alias("kept"))
+        .join(labels.select("node", F.coalesce("label", "node").alias("label")), "node")
     )
-    entry = held.join(common, "key").select("key", "node", (dearest > F.col("spare")).alias("kept")).join(labels, "node")
+    # Most segments are shared by nodes of one group only, which need no comparison.
+    mixed = entry.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("kept").alias("any"))
+    mixed = mixed.filter("low < high and any").select("key")
+    entry = materialize(entry.join(mixed, "key"), "open-segments").join(sizes, "node")
     rest = (
         entry.alias("x")
         .join(entry.alias("y"), F.col("x.key") == F.col("y.key"))
