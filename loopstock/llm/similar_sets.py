@@ -50,6 +50,9 @@ BATCH_BYTES = 2_000_000
 BAND = 1.6
 SKETCH_LONGS = 16
 
+#: Up to so many document keys are sent to every task, which saves a shuffle of the texts; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
 
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts, sorted by text and hash: index of the text, and hash."""
@@ -175,7 +178,8 @@ def list_signatures(docs: DataFrame) -> DataFrame:
         once[np.unique(digest, return_index=True)[1]] = True
         text, key, spare = signatures(owner[once[owner]], value[once[owner]], np.where(once, size, 0))
         holder = ((digest[text] & 0x7FFFFFFF) << 8) | np.minimum(spare, 255)
-        return [pa.array(key.view(np.int64)), pa.array(holder)], ["key", "holder"]
+        # 48 bits of the key are enough: keys that meet by chance only add pairs to look at.
+        return [pa.array((key >> np.uint64(16)).view(np.int64)), pa.array(holder)], ["key", "holder"]
 
     return over_sets(docs, make, "key bigint, holder bigint")
 
@@ -232,18 +236,21 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     # Nodes that share a mark by chance are all taken; links are confirmed on the sets.
     marked = nodes.select("node", mark(F.col("node")).alias("mark")).distinct()
-    held = materialize(shared.join(marked, "mark").select("key", "node", "spare"), "shared-segments")
-    common = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
+    held = shared.join(marked, "mark").select("key", "node", "spare", F.count(F.lit(1)).over(same_key).alias("holders"))
+    held = materialize(held, "shared-segments")
     one_each = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
     wanted = one_each.join(held.select("node").distinct(), "node").select(
         F.col("doc.doc_id").alias("_id"), F.col("doc.text_key").alias("_key")
     )
+    wanted = materialize(wanted, "shared-documents")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_id"]) & (text_key() == wanted["_key"]), "left_semi")
     sets = materialize(list_sets(texts).dropDuplicates(["node"]), "shingle-sets")
     sizes = sets.select("node", "size", "sketch")
 
     # The node whose segments most others have is nearest to the middle of its group.
-    central = held.join(common, "key").groupBy("node").agg(F.sum("holders").alias("weight"))
+    central = held.groupBy("node").agg(F.sum("holders").alias("weight"))
     leaders = held.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"))
     led = (
         held.join(leaders, "key")
@@ -268,8 +275,7 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         first.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left"
     )
     entry = (
-        held.join(common, "key")
-        .select("key", "node", (dearest > F.col("spare")).alias("kept"))
+        held.select("key", "node", (dearest > F.col("spare")).alias("kept"))
         .join(labels.select("node", F.coalesce("label", "node").alias("label")), "node")
     )
     # Most segments are shared by nodes of one group only, which need no comparison.
