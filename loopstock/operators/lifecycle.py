@@ -190,7 +190,7 @@ def _weighted_score(terms: dict[str, F.Column], weights: dict[str, float]) -> tu
         num = num + F.when(term.isNotNull(), term * F.lit(w)).otherwise(F.lit(0.0))
         den = den + F.when(term.isNotNull(), F.lit(w)).otherwise(F.lit(0.0))
         used = used + F.when(term.isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    score = F.when(used > 0, F.lit(100.0) * num / den)
+    score = F.when(den > 0, F.lit(100.0) * num / F.nullif(den, F.lit(0.0)))
     return score, used.cast("int")
 
 

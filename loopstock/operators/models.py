@@ -27,6 +27,12 @@ def split_by_key(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
     return df.withColumn("split", F.when(u < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train")))
 
 
+def _bins(examples: DataFrame, cats: list[str]) -> int:
+    """Bins for tree splits: one for each value of the widest category, and one for unseen values."""
+    widest = examples.agg(*[F.count_distinct(c) for c in cats]).first()
+    return max(64, *[n + 2 for n in widest])
+
+
 def _indexers(cols: list[str]) -> list[StringIndexer]:
     return [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cols]
 
@@ -75,7 +81,7 @@ def resale_price_model(
         maxDepth=5,
         maxIter=max_iter,
         stepSize=step_size,
-        maxBins=64,
+        maxBins=_bins(examples, cats),
         seed=seed,
     )
     model = Pipeline(stages=_indexers(cats) + [assembler, gbt]).fit(examples.filter(F.col("split") == "train"))
@@ -175,7 +181,7 @@ def claim_rate_model(
     )
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in cats] + numeric, outputCol="features")
     forest = RandomForestRegressor(
-        featuresCol="features", labelCol="log_per_mille", numTrees=num_trees, maxDepth=6, maxBins=64, seed=seed
+        featuresCol="features", labelCol="log_per_mille", numTrees=num_trees, maxDepth=6, maxBins=_bins(examples, cats), seed=seed
     )
     model = Pipeline(stages=_indexers(cats) + [assembler, forest]).fit(examples.filter(F.col("split") == "train"))
     return model.transform(examples).select(

@@ -105,10 +105,10 @@ def monthly_claims(claims: DataFrame, products: DataFrame) -> DataFrame:
     counts = vc.groupBy("category", F.trunc("claimed_on", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("claims")
     )
-    span = counts.groupBy("category").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    spine = span.select(
-        "category", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
+    # Every category runs to the last month of any, so a quiet one counts as quiet rather than unknown.
+    last = F.lit(counts.agg(F.max("month")).first()[0]).cast("date")
+    first = counts.groupBy("category").agg(F.min("month").alias("first"))
+    spine = first.select("category", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return spine.join(counts, ["category", "month"], "left").fillna(0, subset=["claims"])
 
 

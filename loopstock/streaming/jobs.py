@@ -141,7 +141,10 @@ def start_hourly_listing_counts(
     timed = cleaned.filter(F.col("scraped_at").isNotNull()).select("search_category", "scraped_at")
 
     def partial_counts(batch: DataFrame, batch_id: int) -> DataFrame:
-        start = F.date_trunc("hour", F.col("scraped_at")).cast("timestamp_ntz")
+        # Built from its parts: truncation would pass through the session's time zone.
+        start = F.expr(
+            "make_timestamp_ntz(year(scraped_at), month(scraped_at), day(scraped_at), hour(scraped_at), 0, 0)"
+        )
         return batch.groupBy(start.alias("window_start"), "search_category").agg(
             F.count(F.lit(1)).alias("scrapes")
         )
