@@ -50,7 +50,7 @@ BATCH_BYTES = 2_000_000
 BAND = 1.6
 SKETCH_LONGS = 16
 
-#: Up to so many document keys are sent to every task, which saves a shuffle of the texts; more are joined by a shuffle.
+#: Up to so many keys are sent to every task, which saves a shuffle of texts or sets; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -203,6 +203,11 @@ def may_link(a: str, b: str) -> Column:
     return apart * 9 <= F.col(f"{a}.size") + F.col(f"{b}.size")
 
 
+def few(keys: DataFrame) -> DataFrame:
+    """``keys``, marked for a broadcast if their number allows it."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int = 80) -> DataFrame:
     """The ``a, b`` pairs of nodes whose sets have at least ``percent`` similarity."""
 
@@ -215,7 +220,9 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int = 80) -> DataFrame:
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield b.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    elements = sets.select("node", "elements")
+    pairs = materialize(pairs, "likely-pairs")
+    named = few(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    elements = sets.select("node", "elements").join(named, "node", "left_semi")
     both = pairs.join(elements.withColumnsRenamed({"node": "a", "elements": "left"}), "a").join(
         elements.withColumnsRenamed({"node": "b", "elements": "right"}), "b"
     )
@@ -242,9 +249,7 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = one_each.join(held.select("node").distinct(), "node").select(
         F.col("doc.doc_id").alias("_id"), F.col("doc.text_key").alias("_key")
     )
-    wanted = materialize(wanted, "shared-documents")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
+    wanted = few(materialize(wanted, "shared-documents"))
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_id"]) & (text_key() == wanted["_key"]), "left_semi")
     sets = materialize(list_sets(texts).dropDuplicates(["node"]), "shingle-sets")
     sizes = sets.select("node", "size", "sketch")
