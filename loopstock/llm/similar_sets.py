@@ -245,13 +245,21 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     marked = nodes.select("node", mark(F.col("node")).alias("mark")).distinct()
     held = shared.join(marked, "mark").select("key", "node", "spare", F.count(F.lit(1)).over(same_key).alias("holders"))
     held = materialize(held, "shared-segments")
-    one_each = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
+    rows = nodes.groupBy("node", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
+    one_each = rows.groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "rows")).alias("doc"))
     wanted = one_each.join(held.select("node").distinct(), "node").select(
-        F.col("doc.doc_id").alias("_id"), F.col("doc.text_key").alias("_key")
+        F.col("doc.doc_id").alias("_id"), F.col("doc.text_key").alias("_key"), F.col("doc.rows").alias("rows")
     )
-    wanted = few(materialize(wanted, "shared-documents"))
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_id"]) & (text_key() == wanted["_key"]), "left_semi")
-    sets = materialize(list_sets(texts).dropDuplicates(["node"]), "shingle-sets")
+    wanted = materialize(wanted, "shared-documents")
+
+    def sets_of(keys: DataFrame) -> DataFrame:
+        keys = few(keys)
+        same = docs["doc_id"].eqNullSafe(keys["_id"]) & (text_key() == keys["_key"])
+        return list_sets(docs.join(keys, same, "left_semi"))
+
+    # Only rows that repeat both id and text give a set twice, so only their sets are shuffled to keep one.
+    repeated = sets_of(wanted.filter("rows > 1")).dropDuplicates(["node"])
+    sets = materialize(sets_of(wanted.filter("rows = 1")).unionByName(repeated), "shingle-sets")
     sizes = sets.select("node", "size", "sketch")
 
     # The node whose segments most others have is nearest to the middle of its group.
