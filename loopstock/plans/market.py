@@ -125,17 +125,18 @@ def condition_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
 def top_sellers_per_category(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` sellers with most matched listings in each category, with their share."""
     i = Inputs(spark, tables_dir)
-    from pyspark.sql import Window
-
     per = (
         _matched_with_category(i)
         .filter(F.col("seller").isNotNull())
         .groupBy("category", "seller")
         .agg(F.count(F.lit(1)).alias("listings"))
-        .withColumn("share", F.col("listings") / F.sum("listings").over(Window.partitionBy("category")))
     )
+    # Totals come from their own small aggregate, so only the top k of each task are shuffled for the ranking.
+    totals = per.groupBy("category").agg(F.sum("listings").alias("total"))
     ranked = rank_within(per, ["category"], [F.col("listings").desc(), F.col("seller").asc()], k)
-    return ranked.select("category", "rank", "seller", "listings", "share")
+    return ranked.join(totals, "category").select(
+        "category", "rank", "seller", "listings", (F.col("listings") / F.col("total")).alias("share")
+    )
 
 
 def price_outliers(spark: SparkSession, tables_dir: str, currency: str = "USD", min_listings: int = 5) -> DataFrame:

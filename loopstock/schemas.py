@@ -95,13 +95,6 @@ SEARCH_ITEM = T.StructType(
     ]
 )
 
-SEARCH_BODY = T.StructType(
-    [
-        T.StructField("itemSummaries", T.ArrayType(SEARCH_ITEM, True), True),
-        T.StructField(CORRUPT_COLUMN, T.StringType(), True),
-    ]
-)
-
 WARRANTY_CLAIM = T.StructType(
     [
         T.StructField("claim_id", T.LongType(), True),

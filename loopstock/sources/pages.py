@@ -27,43 +27,58 @@ VOID_ELEMENTS = frozenset(
 RAW_TEXT_ELEMENTS = frozenset(["script", "style"])
 
 
+# Start tags that end open elements without an end tag, and the elements they end.
+IMPLIED_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "option": {"option"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+} | dict.fromkeys(
+    "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
+    "section table ul".split(),
+    {"p"},
+)
+# Elements beyond which a start tag ends nothing.
+ENCLOSING_ELEMENTS = frozenset("button dl ol select table ul".split())
+
+
 class _ListingParser(HTMLParser):
     """Collects, per element whose class list holds ``container``, the text of
-    the first descendant element whose class list holds each field name."""
+    the first descendant element whose class list holds each field name.
+    Containers may stand inside one another."""
 
     def __init__(self, container: str, fields: list[str]):
         super().__init__(convert_charrefs=True)
         self.container = container
         self.fields = fields
-        self.stack: list[dict] = []  # open elements: tag, listing?, capture fields
+        self.stack: list[dict] = []  # open elements: tag, the listing they are, the (listing, field) they fill, text
         self.listings: list[dict] = []
-        self.current: dict | None = None  # fields of the open listing
-        self.current_depth = -1
-        self.captures: list[list] = []  # [field, depth, parts]
         self.skip_depth = 0  # inside script/style
 
     def handle_starttag(self, tag, attrs):
         if self.skip_depth:
             return
-        classes = set()
-        for k, v in attrs:
-            if k == "class" and v:
-                classes.update(v.split())
         if tag in RAW_TEXT_ELEMENTS:
             self.skip_depth = 1
             return
+        self._end_implied(tag)
         if tag in VOID_ELEMENTS:
             return
-        depth = len(self.stack)
-        self.stack.append({"tag": tag})
-        if self.current is None and self.container in classes:
-            self.current = {}
-            self.current_depth = depth
-            return
-        if self.current is not None:
-            for f in self.fields:
-                if f in classes and f not in self.current and not any(c[0] == f for c in self.captures):
-                    self.captures.append([f, depth, []])
+        classes = {name for k, v in attrs if k == "class" and v for name in v.split()}
+        fills = []
+        for outer in self.stack:
+            if outer["listing"] is not None:
+                for field in self.fields:
+                    if field in classes and field not in outer["listing"]:
+                        outer["listing"][field] = None
+                        fills.append((outer["listing"], field))
+        listing = {} if self.container in classes else None
+        if listing is not None:
+            self.listings.append(listing)
+        self.stack.append({"tag": tag, "listing": listing, "fills": fills, "text": []})
 
     def handle_startendtag(self, tag, attrs):
         # <x/>: an element with no content; it cannot hold a field's text.
@@ -74,48 +89,38 @@ class _ListingParser(HTMLParser):
             if tag in RAW_TEXT_ELEMENTS:
                 self.skip_depth = 0
             return
-        if tag in VOID_ELEMENTS:
-            return
         # Close up to the matching open element; stray end tags are ignored.
-        idx = None
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i]["tag"] == tag:
-                idx = i
+                self._close_from(i)
+                return
+
+    def _end_implied(self, tag: str):
+        ends, lowest = IMPLIED_ENDS.get(tag, ()), None
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i]["tag"] in ends:
+                lowest = i
+            elif self.stack[i]["tag"] in ENCLOSING_ELEMENTS:
                 break
-        if idx is None:
-            return
-        while len(self.stack) > idx:
-            self._close(len(self.stack) - 1)
-            self.stack.pop()
-
-    def _close(self, depth: int):
-        still = []
-        for cap in self.captures:
-            if cap[1] == depth:
-                if self.current is not None:
-                    self.current[cap[0]] = "".join(cap[2]).strip()
-            else:
-                still.append(cap)
-        self.captures = still
-        if self.current is not None and depth == self.current_depth:
-            self.listings.append(self.current)
-            self.current = None
-            self.current_depth = -1
+        if lowest is not None:
+            self._close_from(lowest)
+
+    def _close_from(self, depth: int):
+        while len(self.stack) > depth:
+            element = self.stack.pop()
+            for listing, field in element["fills"]:
+                listing[field] = "".join(element["text"]).strip()
 
     def handle_data(self, data):
         if self.skip_depth:
             return
-        for cap in self.captures:
-            cap[2].append(data)
-
-    def handle_comment(self, data):
-        return
+        for element in self.stack:
+            if element["fills"]:
+                element["text"].append(data)
 
     def close(self):
         super().close()
-        while self.stack:
-            self._close(len(self.stack) - 1)
-            self.stack.pop()
+        self._close_from(0)
 
 
 def parse_listing_page(html: str | None, container: str = "listing", fields: list[str] | None = None) -> list[dict]:

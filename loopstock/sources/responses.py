@@ -1,20 +1,20 @@
 """Stored search API responses to flat raw listings.
 
 The crawler's per-response parsing is re-aimed at a table of stored bodies:
-``from_json`` decodes every body with a declared schema (only the read fields
-are declared, so the parser skips the rest), ``explode`` yields one row per
-returned item, and a projection picks the listing fields.  All of it is one
-narrow stage with no shuffle.
+every body is parsed once into a variant, from which only the declared fields
+are read, ``explode`` yields one row per returned item, and a projection picks
+the listing fields.  All of it is one narrow stage with no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loopstock.functions.text import form_encode
 from loopstock.functions.time import utc_text
-from loopstock.schemas import CORRUPT_COLUMN, SEARCH_BODY
+from loopstock.schemas import SEARCH_ITEM
 
 DEFAULT_SEARCH_URL = "https://api.resale.example/buy/browse/v1/item_summary/search"
 
@@ -32,20 +32,43 @@ def search_requests(terms: DataFrame, base_url: str = DEFAULT_SEARCH_URL, limit:
     return terms.select("search_category", "marketplace_id", url.alias("request_url"))
 
 
+def _read_fields(value: Column, fields: T.StructType, path: str = "$") -> Column:
+    """The declared text fields of a variant; a missing field or one inside an off-type value is null."""
+    return F.struct(
+        *[
+            (
+                _read_fields(value, f.dataType, f"{path}.{f.name}")
+                if isinstance(f.dataType, T.StructType)
+                else F.try_variant_get(value, f"{path}.{f.name}", "string")
+            ).alias(f.name)
+            for f in fields
+        ]
+    )
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Decode each body; adds ``parsed`` (struct) and ``parseable`` (body is a JSON object).
 
-    A body that is not JSON, is truncated, or is JSON but not an object is
-    not parseable.
+    A body that is not JSON, is truncated, goes on after its end, repeats a
+    key within an object, or is JSON but not an object is not parseable.  A
+    value of an unexpected type costs only its own field: ``itemSummaries`` is
+    null unless it is an array, and its elements are null unless objects.
     """
-    parsed = F.from_json(
-        F.col("body"), SEARCH_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    # The parser stops at the end of the first value; a mark behind the body shows that nothing else followed.
+    end = "end of body"
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{end}"]')))
+    is_object = F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{")
+    items = F.transform(
+        F.try_variant_get("_whole", "$[0].itemSummaries", "array<variant>"),
+        lambda item: F.when(
+            F.try_variant_get(item, "$", "map<string,variant>").isNotNull(), _read_fields(item, SEARCH_ITEM)
+        ),
     )
-    return responses.withColumn("parsed", parsed).withColumn(
-        "parseable",
-        F.col("parsed").isNotNull()
-        & F.col(f"parsed.{CORRUPT_COLUMN}").isNull()
-        & F.json_object_keys("body").isNotNull(),
+    ended = F.try_variant_get("_whole", "$[1]", "string").eqNullSafe(F.lit(end))
+    return (
+        responses.withColumn("_whole", whole)
+        .withColumns({"parsed": F.struct(items.alias("itemSummaries")), "parseable": F.coalesce(is_object, F.lit(False)) & ended})
+        .drop("_whole")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from loopstock.operators import lifecycle, models, reliability
+from loopstock.sources import pages, responses
 
 
 def test_tree_bins_follow_the_categories(spark):
@@ -37,3 +38,43 @@ def test_quiet_category_runs_to_the_last_month(spark):
         day(2025, 2, 1): 0,
         day(2025, 3, 1): 0,
     }
+
+
+def test_off_type_values_cost_only_their_field(spark):
+    # Made-up response bodies, some deliberately malformed.
+    bodies = [
+        '{"itemSummaries":[{"title":"a","price":"12"},{"title":"b","price":{"value":12.50}}, null, 5]}',
+        '{"itemSummaries":"none","total":0}',
+        ' {"itemSummaries":[{"title":"c","seller":[1]}]} ',
+        '{"itemSummaries":[{"title":"d"}]} trailing',
+        '{"itemSummaries":[{"title":"e"}]},{}',
+        '[{"itemSummaries":[{"title":"f"}]}]',
+        '{"itemSummaries":[{"title":"g"}',
+        "",
+        None,
+    ]
+    rows = [(i, "t", 200, dt.datetime(2025, 1, 1), body) for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(
+        rows, "response_id bigint, search_category string, http_status int, fetched_at timestamp, body string"
+    )
+    flat = responses.flatten_responses(table).collect()
+    assert sorted((r["response_id"], r["product_title"], r["price"], r["seller"]) for r in flat) == [
+        (0, "a", None, None),
+        (0, "b", "12.5", None),
+        (2, "c", None, None),
+    ]
+    assert sorted(r["response_id"] for r in responses.quarantined_responses(table).collect()) == [3, 4, 5, 6, 7, 8]
+
+
+def test_listings_inside_listings_and_implied_ends():
+    # Made-up markup without the end tags that HTML lets authors leave out.
+    html = """<div class=listing><p class="price">12<p class="seller">bob
+      <ul><li class="brand">Zen<li class="model">Q1</ul>
+      <div class="listing"><table><tr><td class="price">7<td class="seller">eve</table></div></div>
+      <div class="listing"><span class="price">9</span></div>"""
+    found = pages.parse_listing_page(html, fields=["price", "seller", "brand", "model"])
+    assert found == [
+        {"price": "12", "seller": "bob", "brand": "Zen", "model": "Q1"},
+        {"price": "7", "seller": "eve"},
+        {"price": "9"},
+    ]
