@@ -32,7 +32,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopstock.llm.expressions import text_key
@@ -202,11 +202,11 @@ def repeated_ranges(docs: DataFrame, length: int = 200, keep_first: bool = False
         F.min(F.struct("doc_id", "text_key", "start", "n")).alias("first"),
         F.max("inner").alias("inner"),
     )
-    shared = variants.groupBy("anchor").agg(
-        F.sum("copies").alias("total"), (F.max("inner") | (F.count(F.lit(1)) > 1)).alias("differs")
-    )
-    shared = shared.filter("total > 1 or differs").select("anchor", "differs")
-    variants = materialize(variants.join(shared, "anchor"), "passage-variants")
+    # An anchor has far fewer variants than runs, so they can meet in one task.
+    same = Window.partitionBy("anchor")
+    differs = F.max("inner").over(same) | (F.count(F.lit(1)).over(same) > 1)
+    variants = variants.withColumn("differs", differs).filter("copies > 1 or differs").drop("inner")
+    variants = materialize(variants, "passage-variants")
     # A run whose copies all go needs no closer look itself, but others may match parts of it.
     closer = variants.filter("differs").select("anchor", "digest", "first.*")
     ranges = match_runs(cut_runs(docs, closer, length), length, keep_first)
