@@ -9,7 +9,7 @@ context never seen leaves the estimate to the shorter one.
 The model is never gathered in one place.  Documents are dealt into blocks.  A
 block lists its distinct byte strings and words with their training counts;
 these are summed over all blocks, the trees below each pair of last bytes are
-weighted in their own group, and each block gets back the probabilities and
+weighted in one group, and each block gets back the probabilities and
 counts of just what it holds.  Only the trees' tops (contexts of 0 and 1
 bytes) are shared with all tasks: at most 257 contexts of 255 decisions.
 
@@ -37,6 +37,9 @@ BLOCK_BYTES = 16_000_000
 BATCH_BYTES = 2_000_000
 DEPTH = 4
 
+#: Groups that the pairs of last bytes are dealt into; one group for each pair would cost more than its work.
+PARTS = 256
+
 
 def lowered(texts: list[bytes], gap: bytes) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one array, each after ``gap``, with the index of the text of each byte."""
@@ -148,7 +151,7 @@ def tops(strings: DataFrame) -> tuple[Level, Level]:
         return pa.table({"key": level.keys, "zeros": level.zeros, "ones": level.ones, "weighted": level.weighted})
 
     # At most 65,536 contexts of 255 decisions, summed to 256 contexts before they reach the driver.
-    pairs = strings.groupBy("pair").applyInArrow(evidence, "key bigint, zeros double, ones double, weighted double")
+    pairs = strings.groupBy("part").applyInArrow(evidence, "key bigint, zeros double, ones double, weighted double")
     rows = (
         pairs.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key"))
         .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("weighted"))
@@ -172,7 +175,7 @@ def string_scores(strings: DataFrame, top: tuple[Level, Level]) -> DataFrame:
         p = np.where(np.isnan(p), 0.5, p)
         return pa.table({"key": packed, "log10_p": np.log10(p).reshape(8, -1).sum(axis=0)})
 
-    return strings.groupBy("pair").applyInArrow(score, "key bigint, log10_p double")
+    return strings.groupBy("part").applyInArrow(score, "key bigint, log10_p double")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -202,7 +205,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     held = materialize(blocks.groupBy("block").applyInArrow(count, "block bigint, is_word boolean, key bigint, n bigint"), "block-counts")
     strings = held.filter("not is_word").groupBy("key").agg(F.sum("n").alias("n"))
-    strings = materialize(strings.withColumn("pair", F.shiftright("key", 8).bitwiseAND(0xFFFF)), "byte-strings")
+    strings = materialize(strings.withColumn("part", F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(PARTS))), "byte-strings")
     scores = string_scores(strings, tops(strings))
     back = held.filter("not is_word").join(scores, "key").select("block", "is_word", "key", F.col("log10_p").alias("value"))
 
