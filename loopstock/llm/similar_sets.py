@@ -306,6 +306,15 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return first.unionByName(materialize(confirm(rest, sets), "pair-links"))
 
 
+def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with ``group``, which all sets connected by links share; null for documents without words."""
+    ends = links.select(F.col("a").cast("string").alias("src"), F.col("b").cast("string").alias("dst"))
+    linked = ends.select(F.col("src").alias("id")).unionByName(ends.select(F.col("dst").alias("id"))).distinct()
+    groups = connected_components(linked, ends).select(F.col("id").cast("long").alias("node"), F.col("component").cast("long").alias("group"))
+    group = F.when(F.col("n_shingles") > 0, F.coalesce("group", "node"))
+    return nodes.join(groups, "node", "left").withColumn("group", group)
+
+
 def group_similar(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id`` of every row of ``docs``.
 
@@ -313,12 +322,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
     document's own included.
     """
     nodes = materialize(list_nodes(docs), "shingle-nodes")
-    links = find_links(docs, nodes)
-    ends = links.select(F.col("a").cast("string").alias("src"), F.col("b").cast("string").alias("dst"))
-    linked = ends.select(F.col("src").alias("id")).unionByName(ends.select(F.col("dst").alias("id"))).distinct()
-    groups = connected_components(linked, ends).select(F.col("id").cast("long").alias("node"), F.col("component").cast("long").alias("group"))
-    lowest = nodes.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("lowest"))
-    lowest = lowest.join(groups, "node", "left").select("node", "lowest", F.coalesce("group", "node").alias("group"))
+    grouped = with_groups(nodes, find_links(docs, nodes)).filter("n_shingles > 0")
+    lowest = grouped.groupBy("node", "group").agg(F.min("doc_id").alias("lowest"))
     per_group = lowest.groupBy("group").agg(F.min("lowest").alias("component_id"))
     named = lowest.join(per_group, "group").select("node", "component_id")
     return nodes.join(named, "node", "left").select(
@@ -330,8 +335,22 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` per group of similar documents: the one with the smallest id, then text."""
-    groups = group_similar(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    first = groups.groupBy("_id").agg(F.min("_key").alias("_key"))
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_id"]) & (text_key() == first["_key"]), "left_semi")
-    return kept
+    """One row of ``docs`` per group of similar documents: the one with the smallest id, then text.
+
+    Rows without an id come last.  A document without words is a group of its
+    own; rows that repeat both its id and its text are the same document.
+    """
+    nodes = materialize(list_nodes(docs), "shingle-nodes")
+    rows = nodes.groupBy("node", "n_shingles", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "rows")
+    first = with_groups(rows, find_links(docs, nodes)).groupBy("group", wordless.alias("wordless")).agg(F.min(order).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"), F.col("first.rows").alias("rows"))
+    first = materialize(first, "first-documents")
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"]) & (text_key() == keys["_key"]), "left_semi")
+
+    # Only rows that repeat both id and text are shuffled to keep one.
+    repeated = rows_of(first.filter("rows > 1")).withColumn("_key", text_key()).dropDuplicates(["doc_id", "_key"]).drop("_key")
+    return rows_of(first.filter("rows = 1")).unionByName(repeated)

@@ -95,6 +95,15 @@ def test_similar_groups(docs, texts, nothing):
     assert similar_sets.group_similar(nothing).count() == 0
 
 
+def test_one_row_per_group_when_ids_are_missing_or_shared(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (sentence(rng, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (9, e), (9, e), (None, e), (3, ""), (3, ""), (4, None)]
+    kept = similar_sets.keep_one_each(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    expected = [(None, a), (None, b), (7, c), (7, d), (9, e), (3, ""), (4, None)]
+    assert collections.Counter(map(tuple, kept)) == collections.Counter(expected)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_passages(docs, texts, nothing, keep_first):
     data = [(t or "").encode() for t in texts]
