@@ -111,9 +111,9 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near copies that each document belongs to, and how many word shingles it has."""
+    """The group of near copies that each document belongs to, and how many word shingles and links it has."""
     groups = similar_sets.group_similar(table(spark, folder, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id")
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def part_of(parts: int) -> Column:

@@ -20,8 +20,12 @@ Every segment is led by the node whose contents most others share, and a node is
 first compared with the leader it meets in most segments; groups of near copies
 mostly collapse there.  Nodes still apart are
 compared pairwise within their segments, after a parity sketch of 1024 bits,
-which never exceeds the true difference, has ruled out most pairs inside the
-join.  Every link is confirmed on the full sets.
+which never exceeds the true difference, has ruled out most pairs join.  Every link is confirmed on the full sets.
+
+These links connect every group but are not all there are.  Two linked sets are
+always in one group, so all links are counted there: groups are dealt into
+blocks of sets, and each pair of blocks is compared as one product of matrices.
+Pairs are counted where they are found and never become rows.
 
 Shingles are runs of five words (a shorter text is one shingle), compared by
 64-bit hashes.  Documents without words link with nothing.  Rows with equal
@@ -53,6 +57,14 @@ SKETCH_LONGS = 16
 #: Up to so many keys are sent to every task, which saves a shuffle of texts or sets; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
+#: Elements of a block of sets that are compared with each other at once; a set counts as so many more, which bounds
+#: the number of small ones.
+BLOCK_ELEMENTS = 500_000
+PER_SET = 500
+
+#: Columns of a matrix that are multiplied at once.
+COLUMNS = 4096
+
 
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts, sorted by text and hash: index of the text, and hash."""
@@ -229,8 +241,75 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int = 80) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(check, "a bigint, b bigint")
 
 
-def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``a, b``: links between nodes that connect every group of similar sets."""
+def linked_sets(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
+    """For all pairs of sets whether they have at least ``percent`` similarity; the diagonal means nothing."""
+    size = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), size)
+    column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    # Elements that the same sets hold become one column with their number as its weight.
+    held_by = np.zeros(len(holders), np.uint64)
+    np.add.at(held_by, column, mix(owner.astype(np.uint64) + np.uint64(1)))
+    first, weight = np.unique(held_by, return_index=True, return_counts=True)[1:]
+    first, weight = first[holders[first] > 1], weight[holders[first] > 1]
+    place = np.full(len(holders), -1)
+    place[first] = np.arange(len(first))
+    place = place[column]
+    shared = np.zeros((len(sets), len(sets)))
+    for low in range(0, len(first), COLUMNS):
+        some = (place >= low) & (place < low + COLUMNS)
+        held = np.zeros((len(sets), min(COLUMNS, len(first) - low)))
+        held[owner[some], place[some] - low] = 1
+        shared += (held * weight[low : low + COLUMNS]) @ held.T
+    return (100 + percent) * shared >= percent * (size[:, None] + size)
+
+
+def count_links(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, others``: how many documents have a different set that links with the node's.
+
+    ``nodes`` has ``node, group, copies``, where ``copies`` is the number of documents with that set.
+    """
+
+    def by_pair(batches):
+        held, size, pair = [], 0, None
+        for b in batches:
+            for row in zip(*[c.to_pylist() for c in b.columns]):
+                if size >= BLOCK_ELEMENTS and row[:3] != pair:
+                    yield held
+                    held, size = [], 0
+                pair = row[:3]
+                held.append(row)
+                size += len(row[6]) // 8 + PER_SET
+        if held:
+            yield held
+
+    def count(batches):
+        for held in by_pair(batches):
+            group, low, high, block, node, copies = np.array([row[:6] for row in held], np.int64).T
+            linked = linked_sets([np.frombuffer(row[6], np.uint64) for row in held])
+            linked &= (group[:, None] == group) & (low[:, None] == low) & (high[:, None] == high)
+            linked &= (low == high) | (block[:, None] != block)
+            np.fill_diagonal(linked, False)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(linked @ copies)], ["node", "others"])
+
+    members = nodes.select("group", "node", "copies").join(sets.select("node", "size"), "node")
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.sum(F.col("size") + PER_SET) / BLOCK_ELEMENTS).alias("blocks"), F.count(F.lit(1)).alias("nodes")
+    )
+    members = members.join(blocks.filter("nodes > 1"), "group").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    members = few(materialize(members.drop("size", "nodes"), "group-blocks"))
+    pairs = (
+        sets.select("node", "elements")
+        .join(members, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "elements")
+    )
+    pair = ["group", "low", "high"]
+    counts = pairs.repartition(*pair).sortWithinPartitions(*pair).mapInArrow(count, "node bigint, others bigint")
+    return counts.groupBy("node").agg(F.sum("others").alias("others"))
+
+
+def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``a, b``: enough links between nodes to connect every group of similar sets; and the sets of all nodes with links."""
     # Entries of keys that two different nodes share. Sorting spills, so a common key costs no memory.
     same_key = Window.partitionBy("key")
     holder_mark = F.shiftright("holder", 8)
@@ -303,7 +382,7 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    return first.unionByName(materialize(confirm(rest, sets), "pair-links"))
+    return first.unionByName(materialize(confirm(rest, sets), "pair-links")), sets
 
 
 def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -316,21 +395,27 @@ def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` of every row of ``docs``.
+    """``doc_id, text_key, n_shingles, component_id, n_links`` of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the
-    document's own included.
+    document's own included.  ``n_links`` is the number of other rows that the
+    document itself links with.
     """
     nodes = materialize(list_nodes(docs), "shingle-nodes")
-    grouped = with_groups(nodes, find_links(docs, nodes)).filter("n_shingles > 0")
-    lowest = grouped.groupBy("node", "group").agg(F.min("doc_id").alias("lowest"))
+    links, sets = find_links(docs, nodes)
+    grouped = with_groups(nodes, links).filter("n_shingles > 0")
+    lowest = grouped.groupBy("node", "group").agg(F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("copies"))
+    lowest = materialize(lowest, "grouped-nodes")
     per_group = lowest.groupBy("group").agg(F.min("lowest").alias("component_id"))
-    named = lowest.join(per_group, "group").select("node", "component_id")
+    n_links = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
+    named = lowest.join(per_group, "group").join(count_links(lowest, sets), "node", "left")
+    named = named.select("node", "component_id", n_links.alias("n_links"))
     return nodes.join(named, "node", "left").select(
         "doc_id",
         "text_key",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
     )
 
 
@@ -344,7 +429,7 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     rows = nodes.groupBy("node", "n_shingles", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
     wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "rows")
-    first = with_groups(rows, find_links(docs, nodes)).groupBy("group", wordless.alias("wordless")).agg(F.min(order).alias("first"))
+    first = with_groups(rows, find_links(docs, nodes)[0]).groupBy("group", wordless.alias("wordless")).agg(F.min(order).alias("first"))
     first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"), F.col("first.rows").alias("rows"))
     first = materialize(first, "first-documents")
 

@@ -95,6 +95,25 @@ def test_similar_groups(docs, texts, nothing):
     assert similar_sets.group_similar(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block", [similar_sets.BLOCK_ELEMENTS, 2500])
+def test_every_link_counts(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_sets, "BLOCK_ELEMENTS", block)
+    rng = random.Random(9)
+    rows = []
+    for _ in range(3):
+        base = sentence(rng, 150).split()
+        for i in range(12):
+            near = list(base)
+            for at in rng.sample(range(150), i % 5):
+                near[at] = f"changed{i}"
+            rows += [" ".join(near)] * (1 + i % 3)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(words, map(lower, rows))]
+    links = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 for a in sets]
+    assert len(set(links)) > 3
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").repartition(3)
+    assert {r.doc_id: r.n_links for r in similar_sets.group_similar(docs).collect()} == dict(enumerate(links))
+
+
 def test_one_row_per_group_when_ids_are_missing_or_shared(spark):
     rng = random.Random(8)
     a, b, c, d, e = (sentence(rng, 60) for _ in range(5))
