@@ -18,6 +18,8 @@ stretches share anchors and travel together as one run.
    its anchor's task.  There the bytes are put in suffix order, and for every
    position the nearest smaller positions in that order tell whether it has an
    earlier match of full length (its longest previous factor) or a later one.
+   An anchor whose runs are too many for one task (a common phrase in ever
+   different text) is split: its stretches are counted by their hashes instead.
 4. The findings are joined to all runs and gathered per document.
 
 With ``keep_first`` the earliest copy of a passage stays (documents in order
@@ -32,13 +34,13 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopstock.llm.expressions import text_key
 from loopstock.llm.hashing import BASES, SubstringHashes, sliding_min
 from loopstock.llm.unit_cache import in_batches
-from loopstock.session import materialize
+from loopstock.session import broadcast_if_small, materialize
 
 #: Bytes of the substrings that serve as anchors.
 ANCHOR = 32
@@ -46,6 +48,12 @@ ANCHOR = 32
 #: Bytes of documents or runs that a task handles at once.
 BATCH_BYTES = 1_000_000
 
+#: Anchors with more bytes of different runs are split over tasks.
+ANCHOR_BYTES = 1_000_000
+
+#: Up to so many shared anchors are sent to every task, which saves a shuffle of the runs.
+BROADCAST_ROWS = 1_000_000
+
 RUN = "doc_id {id}, text_key bigint, start bigint, n bigint, anchor bigint, digest bigint, inner boolean"
 
 
@@ -194,6 +202,37 @@ def match_runs(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     return placed.mapInArrow(match, "anchor bigint, digest bigint, ranges array<struct<a: bigint, b: bigint>>")
 
 
+def match_stretches(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The same as :func:`match_runs`, without bringing the runs of an anchor together."""
+
+    def stretches(batches):
+        for b in batches:
+            rows = enumerate(b.column(5).to_pylist())
+            for some in in_batches(rows, lambda row: len(row[1]), BATCH_BYTES):
+                sizes = np.array([len(data) for _, data in some])
+                counts = sizes - length + 1
+                run = np.repeat(np.arange(len(some)), counts)
+                offset = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = (np.cumsum(sizes) - sizes)[run] + offset
+                data = np.frombuffer(b"".join(data for _, data in some), np.uint8)
+                stretch = SubstringHashes(data, BASES[1]).of(at, at + length).view(np.int64)
+                of_run = [b.column(k).take(pa.array(run + some[0][0])) for k in range(5)]
+                yield pa.RecordBatch.from_arrays([*of_run, pa.array(offset), pa.array(stretch)], names)
+
+    names = ["anchor", "digest", "doc_id", "text_key", "start", "offset", "stretch"]
+    once = runs.dropDuplicates(["anchor", "digest"]).select(*names[:5], "bytes")
+    schema = ", ".join(f"{name} {dict(runs.dtypes).get(name, 'bigint')}" for name in names)
+    listed = materialize(once.mapInArrow(stretches, schema), "passage-stretches")
+    place = F.struct("doc_id", "text_key", "start", "offset")
+    shared = listed.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("places"), F.min(place).alias("earliest"))
+    shared = materialize(shared.filter("places > 1"), "shared-stretches")
+    hits = listed.join(broadcast_if_small(shared, BROADCAST_ROWS), ["anchor", "stretch"])
+    if keep_first:
+        hits = hits.filter(~place.eqNullSafe(F.col("earliest")))
+    one = F.struct(F.col("offset").alias("a"), (F.col("offset") + 1).alias("b"))
+    return hits.groupBy("anchor", "digest").agg(F.collect_list(one).alias("ranges"))
+
+
 def repeated_ranges(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
     """``doc_id, text_key, ranges``: start positions (from a to before b) of repeated stretches, for documents with any."""
     runs = list_runs(docs, length)  # listed again for the last join, which takes less disk than keeping them
@@ -202,14 +241,20 @@ def repeated_ranges(docs: DataFrame, length: int = 200, keep_first: bool = False
         F.min(F.struct("doc_id", "text_key", "start", "n")).alias("first"),
         F.max("inner").alias("inner"),
     )
-    # An anchor has far fewer variants than runs, so they can meet in one task.
-    same = Window.partitionBy("anchor")
-    differs = F.max("inner").over(same) | (F.count(F.lit(1)).over(same) > 1)
-    variants = variants.withColumn("differs", differs).filter("copies > 1 or differs").drop("inner")
     variants = materialize(variants, "passage-variants")
+    size = F.sum(F.col("first.n") + length - 1)
+    shared = variants.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("variants"), F.max("inner").alias("within"), (size > ANCHOR_BYTES).alias("split")
+    )
+    shared = materialize(shared.filter("variants > 1 or within").select("anchor", "split"), "shared-anchors")
+    variants = variants.drop("inner").join(broadcast_if_small(shared, BROADCAST_ROWS), "anchor", "left")
+    variants = materialize(variants.filter("copies > 1 or split is not null"), "repeated-variants")
     # A run whose copies all go needs no closer look itself, but others may match parts of it.
-    closer = variants.filter("differs").select("anchor", "digest", "first.*")
-    ranges = match_runs(cut_runs(docs, closer, length), length, keep_first)
+    closer = variants.select("anchor", "digest", "first.*", "split")
+    ranges = match_runs(cut_runs(docs, closer.filter("not split"), length), length, keep_first)
+    split = closer.filter("split")
+    if split.limit(1).count():
+        ranges = ranges.unionByName(match_stretches(cut_runs(docs, split, length), length, keep_first))
     found = variants.join(ranges, ["anchor", "digest"], "left").select("anchor", "digest", "copies", "first", "ranges")
     here = F.struct("doc_id", "text_key", "start", "n")
     whole = ~here.eqNullSafe(F.col("first")) if keep_first else F.col("copies") > 1

@@ -123,6 +123,25 @@ def test_one_row_per_group_when_ids_are_missing_or_shared(spark):
     assert collections.Counter(map(tuple, kept)) == collections.Counter(expected)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_common_phrase_is_split_over_tasks(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(repeated_passages, "ANCHOR_BYTES", 20_000)
+    held = []
+    match_runs = repeated_passages.match_runs
+
+    def watched(runs, *rest):
+        held.append(runs.groupBy("anchor").agg({"bytes": "count"}).agg({"count(bytes)": "max"}).first()[0] or 0)
+        return match_runs(runs, *rest)
+
+    monkeypatch.setattr(repeated_passages, "match_runs", watched)
+    rng = random.Random(4)
+    phrase, passage = sentence(rng, 25)[:120], sentence(rng, 80)[:230]
+    rows = [f"{sentence(rng, 50)} {passage if i % 9 == 0 else phrase} {sentence(rng, 50)}" for i in range(300)]
+    rows += [phrase * 9, f"{sentence(rng, 50)} {phrase * 4}"]
+    test_repeated_passages(spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(rows)], SCHEMA), rows, spark.createDataFrame([], SCHEMA), keep_first)
+    assert max(held) < 100
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_passages(docs, texts, nothing, keep_first):
     data = [(t or "").encode() for t in texts]
