@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from loopstock.llm import (
     byte_network,
+    collocations,
     context_trees,
     decontamination,
+    pivot_index,
     quality_rules,
     repeated_passages,
     sentence_pieces,
     similar_sets,
+    source_divergence,
     token_counts,
     token_files,
     warc,
@@ -136,3 +139,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     A seventh of the ids is held out: scored, but not learned from.
     """
     return context_trees.score_texts(table(spark, folder, "documents"), part_of(7) == 2)
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that belong together most, for every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return pivot_index.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
