@@ -35,7 +35,10 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 UNIT = "\n| *[^ \n]+| +"
 
 #: Characters whose suffixes are sorted together.
-SLICE_CHARS = 600_000
+SLICE_CHARS = 300_000
+
+#: Characters of text encoded together, and distinct words kept for later texts; both bound a worker's memory.
+TEXT_CHARS, KEPT_WORDS = 3_000_000, 300_000
 
 #: Longer words are relaxed one by one with a heap, shorter ones side by side.
 LONG_WORD = 60
@@ -55,7 +58,7 @@ def sort_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
         after[:-known] = rank[known:]
         rank = np.unique(rank * (len(codes) + 2) + after, return_inverse=True)[1].astype(np.int64) + 1
         known *= 2
-    return np.argsort(rank, kind="stable")
+    return np.argsort(rank)
 
 
 class PieceEncoder:
@@ -79,7 +82,7 @@ class PieceEncoder:
         self.codes = np.zeros((len(pieces), self.length.max()), np.int64)
         for row, piece in zip(self.codes, pieces):
             row[: len(piece)] = code_points(piece)
-        self.cache = UnitCache(self.encode_units)
+        self.cache = UnitCache(self.encode_units, KEPT_WORDS)
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every occurrence of a piece in ``codes``, sorted by start."""
@@ -103,7 +106,7 @@ class PieceEncoder:
         count = np.maximum(high - low, 0)
         piece = np.repeat(np.arange(len(self.ids)), count)
         start = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-        by_start = np.argsort(start, kind="stable")
+        by_start = np.argsort(start)
         return start[by_start], self.length[piece[by_start]], self.ids[piece[by_start]]
 
     def relax_long(self, unit: str, pieces: np.ndarray) -> list[int]:
@@ -224,7 +227,7 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     def encode(batches):
         for b in batches:
             rows = zip(b.column(0).to_pylist(), b.column(1).to_pylist())
-            for some in in_batches(rows, lambda row: len(row[1] or "")):
+            for some in in_batches(rows, lambda row: len(row[1] or ""), TEXT_CHARS):
                 ids = encoder(model).encode([value for _, value in some])
                 offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))

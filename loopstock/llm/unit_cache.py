@@ -36,14 +36,14 @@ class UnitCache:
     ``encode_units`` takes a list of distinct units and returns those bytes for each.
     """
 
-    def __init__(self, encode_units: Callable[[list[str]], Iterable[bytes]]):
-        self.encode_units = encode_units
+    def __init__(self, encode_units: Callable[[list[str]], Iterable[bytes]], most: int = MAX_UNITS):
+        self.encode_units, self.most = encode_units, most
         self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its units in order."""
         new = set().union(*texts).difference(self.ids)
-        if len(self.ids) + len(new) > MAX_UNITS:
+        if len(self.ids) + len(new) > self.most:
             self.ids.clear()
             new = set().union(*texts)
         new = list(new)
