@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopstock.functions.stats import count_where, exact_median, safe_ratio
-from loopstock.operators import lifecycle
+from loopstock.operators import asof, coverage, lifecycle, reuse
 from loopstock.operators.matching import rank_within
 from loopstock.plans.inputs import Inputs
 from loopstock.schemas import MONEY_SUM
@@ -356,3 +356,56 @@ def parts_supply_coverage(spark: SparkSession, tables_dir: str, months: int = 12
             safe_ratio(F.coalesce("harvestable_units", F.lit(0)), F.col("repair_demand")).alias("coverage"),
         )
     )
+
+
+def currency_converted_resale_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median asking price in US dollars and retention per SKU and grade, over listings in every currency.
+
+    A price is converted at the currency's last positive rate on or before the
+    day of its scrape; listings without such a rate are left out.
+    """
+    i = Inputs(spark, tables_dir)
+    rates = i.table("fx_rates").filter(F.col("usd_per_unit") > 0)
+    dated = i.priced(None).select(
+        "sku", "condition_grade", "price_amount", "currency", F.to_date("scraped_at").alias("scraped_on")
+    )
+    rated = asof.latest_on_or_before(dated, rates, "currency", "scraped_on", "rate_date", "usd_per_unit")
+    in_usd = F.col("currency") == "USD"
+    rate = F.when(in_usd, F.lit(1.0)).otherwise(F.col("usd_per_unit").cast("double"))
+    converted = rated.withColumn("price_usd", F.col("price_amount").cast("double") * rate)
+    per = converted.filter(F.col("price_usd").isNotNull()).groupBy("sku", "condition_grade").agg(
+        F.count(F.lit(1)).alias("listings"),
+        count_where(~in_usd).alias("foreign_listings"),
+        exact_median(F.col("price_usd")).alias("median_price_usd"),
+    )
+    return per.join(i.products.select("sku", "list_price"), "sku", "left").select(
+        "sku",
+        "condition_grade",
+        "listings",
+        "foreign_listings",
+        "median_price_usd",
+        "list_price",
+        safe_ratio(F.col("median_price_usd"), F.col("list_price")).alias("retention"),
+    )
+
+
+def rank_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search terms in the order in which each adds the most listings that no earlier term found."""
+    found = Inputs(spark, tables_dir).valid.select("search_category", "listing_key")
+    return coverage.rank_by_coverage(found, "search_category", "listing_key").withColumnsRenamed(
+        {"items": "listings", "new_items": "new_listings"}
+    )
+
+
+def component_reuse_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every open warranty claim, a broken unit of another product on sale that can give the failed component.
+
+    As many claims as possible are served, and no component serves two.
+    """
+    i = Inputs(spark, tables_dir)
+    claims = i.valid_claims.filter(~F.col("repaired") & F.col("component_id").isNotNull())
+    broken = lifecycle.priced_matches(i.silver_table, i.matches, None).filter(F.col("condition_grade") == "for_parts")
+    parts = lifecycle.distinct_bom(i.bom).filter(F.col("reusable"))
+    return reuse.match_reusable_components(
+        claims.select("claim_id", "sku", "component_id"), broken.select("listing_key", "sku"), parts
+    )

@@ -12,6 +12,8 @@ INPUT_TABLES = (
     "components",
     "bom",
     "search_terms",
+    "monthly_unit_sales",
+    "fx_rates",
     "raw_listings",
     "search_responses",
     "listing_pages",
