@@ -180,7 +180,7 @@ def refurbishment_opportunities(
     )
 
 
-def _weighted_score(terms: dict[str, F.Column], weights: dict[str, float]) -> tuple[F.Column, F.Column]:
+def weighted_score(terms: dict[str, F.Column], weights: dict[str, float]) -> tuple[F.Column, F.Column]:
     """100 x weighted mean of the non-null terms, and the number of terms used."""
     num = F.lit(0.0)
     den = F.lit(0.0)
@@ -225,7 +225,7 @@ def circularity_score_products(
     resale = F.when(ratio.isNotNull(), F.least(ratio, F.lit(1.0)))
     reuse = safe_ratio(F.col("reusable_cost"), F.col("bom_cost"))
     refurb = F.col("repair_rate").cast("double")
-    score, used = _weighted_score({"resale": resale, "reuse": reuse, "refurbishment": refurb}, weights)
+    score, used = weighted_score({"resale": resale, "reuse": reuse, "refurbishment": refurb}, weights)
     return joined.select(
         "sku",
         resale.alias("resale_term"),
@@ -281,7 +281,7 @@ def circularity_score_components(
     )
     claims_col = F.coalesce("claim_count", F.lit(0)).cast("bigint")
     refurb = safe_ratio(F.col("repaired"), claims_col)
-    score, used = _weighted_score({"resale": resale, "reuse": reuse, "refurbishment": refurb}, weights)
+    score, used = weighted_score({"resale": resale, "reuse": reuse, "refurbishment": refurb}, weights)
     return joined.select(
         "component_id",
         resale.alias("resale_term"),

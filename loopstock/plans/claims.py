@@ -3,7 +3,7 @@ failures, repair costs, monthly trends, survival and forecasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopstock.functions.stats import count_where, nearest_rank
@@ -186,3 +186,48 @@ def validate_bom(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.filter(F.col("reject_reason").isNotNull()), "silver.bom_quarantine", f"{root}/silver/bom_quarantine"
     )
     return catalog.read_table(spark, "silver.bom").unionByName(catalog.read_table(spark, "silver.bom_quarantine"))
+
+
+def warranty_claims_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's sold units that had failed after each month in service, per product category.
+
+    Every cohort has a row for each age that it has reached by the latest
+    claim, also without claims; later ages are left out.
+    """
+    i = Inputs(spark, tables_dir)
+    category = i.products.select("sku", "category")
+    cohorts = (
+        i.table("monthly_unit_sales").distinct()
+        .join(category, "sku")
+        .groupBy("category", F.trunc("sold_month", "month").alias("sold_month"))
+        .agg(F.sum("units").alias("units"))
+        .filter(F.col("units") > 0)
+    )
+    claims = _claims_with_category(i).select(
+        "category", F.trunc("sold_on", "month").alias("sold_month"), F.trunc("claimed_on", "month").alias("claim_month")
+    )
+
+    def months_in_service(until: str) -> Column:
+        return F.months_between(until, "sold_month").cast("int")
+
+    failed = claims.groupBy("category", "sold_month", months_in_service("claim_month").alias("months_in_service")).agg(
+        F.count(F.lit(1)).alias("claims")
+    )
+    ages = F.explode(F.sequence(F.lit(0), months_in_service("last_month"))).alias("months_in_service")
+    grid = (
+        cohorts.withColumn("last_month", F.lit(claims.agg(F.max("claim_month")).first()[0]).cast("date"))
+        .filter(F.col("last_month") >= F.col("sold_month"))
+        .select("category", "sold_month", "units", ages)
+    )
+    so_far = Window.partitionBy("category", "sold_month").orderBy("months_in_service")
+    counted = grid.join(failed, ["category", "sold_month", "months_in_service"], "left").fillna(0, ["claims"])
+    cumulative = counted.withColumn("cumulative_claims", F.sum("claims").over(so_far))
+    return cumulative.select(
+        "category",
+        "sold_month",
+        "months_in_service",
+        "units",
+        "claims",
+        "cumulative_claims",
+        (F.col("cumulative_claims") / F.col("units")).alias("cumulative_rate"),
+    )

@@ -3,9 +3,10 @@ circularity scores and the dashboard roll-up."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loopstock.operators import lifecycle
+from loopstock.operators import lifecycle, trend
 from loopstock.plans import layers
 from loopstock.plans.inputs import Inputs
 from loopstock.session import run_folder
@@ -38,16 +39,56 @@ def refurbishment_opportunities(spark: SparkSession, tables_dir: str, k: int = 1
     return lifecycle.refurbishment_opportunities(i.resale(), i.warranty, i.products, k)
 
 
-def circularity_score_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Circularity score and its terms per catalogue SKU."""
-    return Inputs(spark, tables_dir).product_scores()
+def circularity_score_products(
+    spark: SparkSession, tables_dir: str, currency: str = "USD", weights: dict[str, float] | None = None
+) -> DataFrame:
+    """Circularity score and its terms per catalogue SKU.
 
+    ``weights`` may set the weight of ``resale``, ``reuse`` and ``refurbishment``; each is 1 by default.
+    """
+    return Inputs(spark, tables_dir).product_scores(currency, weights)
 
-def circularity_score_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Circularity score and its terms per component."""
+
+def circularity_score_components(
+    spark: SparkSession, tables_dir: str, currency: str = "USD", weights: dict[str, float] | None = None
+) -> DataFrame:
+    """Circularity score and its terms per component, with the same ``weights`` as for products."""
     i = Inputs(spark, tables_dir)
     return lifecycle.circularity_score_components(
-        i.components, i.products, i.bom, i.claims, i.product_scores()
+        i.components, i.products, i.bom, i.claims, i.product_scores(currency, weights), weights
+    )
+
+
+def circularity_trend(
+    spark: SparkSession, tables_dir: str, currency: str = "USD", weights: dict[str, float] | None = None
+) -> DataFrame:
+    """Mean circularity score of each category's launched products, as it stood at the end of every month."""
+    i = Inputs(spark, tables_dir)
+    return trend.circularity_trend(i.valid, i.products, i.bom_summary, i.valid_claims, currency, weights)
+
+
+def material_recovery_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilograms of material in the units sold per category and component kind: all, reusable, hazardous, and to dispose of.
+
+    Hazardous components that are not reusable need disposal.
+    """
+    i = Inputs(spark, tables_dir)
+    rows = (
+        lifecycle.distinct_bom(i.bom)
+        .join(i.products.select("sku", "category", "units_sold"), "sku")
+        .join(i.components.select("component_id", "kind", "weight_g", "hazardous"), "component_id")
+    )
+    kg = F.col("units_sold") * F.col("quantity") * F.col("weight_g") / 1000
+    reusable, hazardous = F.coalesce("reusable", F.lit(False)), F.col("hazardous")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, kg)), F.lit(0.0))
+
+    return rows.groupBy("category", "kind").agg(
+        total(F.lit(True)).alias("total_kg"),
+        total(reusable).alias("reusable_kg"),
+        total(hazardous).alias("hazardous_kg"),
+        total(hazardous & ~reusable).alias("disposal_kg"),
     )
 
 

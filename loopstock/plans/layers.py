@@ -39,7 +39,7 @@ def table_location(root: str, name: str) -> str:
     return f"{root}/{layer}/{table}"
 
 
-def _write(df: DataFrame, name: str, root: str, format: str = "parquet") -> DataFrame:
+def write_table(df: DataFrame, name: str, root: str, format: str = "parquet") -> DataFrame:
     spark = df.sparkSession
     layer = name.split(".")[0]
     catalog.ensure_namespace(spark, layer, f"{root}/{layer}.db")
@@ -95,8 +95,8 @@ class SilverReport:
 def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> SilverReport:
     """Clean, grade, validate and deduplicate Bronze rows into Silver and rejects."""
     validated = cleaning.prepare_listings(bronze)
-    rejects = _write(validated.filter(F.col("reject_reason").isNotNull()), "silver.rejects", root)
-    silver = _write(
+    rejects = write_table(validated.filter(F.col("reject_reason").isNotNull()), "silver.rejects", root)
+    silver = write_table(
         cleaning.latest_listings(validated.filter(F.col("reject_reason").isNull())),
         "silver.listings",
         root,
@@ -112,7 +112,7 @@ def build_silver(spark: SparkSession, bronze: DataFrame, root: str) -> SilverRep
 
 def build_matches(spark: SparkSession, silver: DataFrame, products: DataFrame, root: str) -> DataFrame:
     """Resolve every Silver listing to a catalogue SKU and write ``silver.matches``."""
-    return _write(matching.resolve_matches(silver, products), "silver.matches", root)
+    return write_table(matching.resolve_matches(silver, products), "silver.matches", root)
 
 
 @dataclass
@@ -140,31 +140,31 @@ def build_gold(
     """Write the Gold tables; each later table reads the Gold tables it builds on."""
     out = GoldTables()
     priced = lifecycle.priced_matches(silver, matches, currency)
-    out.tables["gold.bom_by_sku"] = bom_by_sku = _write(lifecycle.join_bom(products, bom), "gold.bom_by_sku", root)
-    out.tables["gold.warranty_by_sku"] = warranty = _write(
+    out.tables["gold.bom_by_sku"] = bom_by_sku = write_table(lifecycle.join_bom(products, bom), "gold.bom_by_sku", root)
+    out.tables["gold.warranty_by_sku"] = warranty = write_table(
         lifecycle.join_warranty(products, claims), "gold.warranty_by_sku", root
     )
-    out.tables["gold.resale_value"] = resale = _write(
+    out.tables["gold.resale_value"] = resale = write_table(
         lifecycle.resale_value(priced, products), "gold.resale_value", root
     )
-    out.tables["gold.component_lifecycle"] = _write(
+    out.tables["gold.component_lifecycle"] = write_table(
         lifecycle.component_lifecycle(components, products, bom, claims), "gold.component_lifecycle", root
     )
-    out.tables["gold.refurbishment"] = _write(
+    out.tables["gold.refurbishment"] = write_table(
         lifecycle.refurbishment_opportunities(resale, warranty, products, k), "gold.refurbishment", root
     )
-    out.tables["gold.circularity_products"] = scores = _write(
+    out.tables["gold.circularity_products"] = scores = write_table(
         lifecycle.circularity_score_products(products, priced, bom_by_sku, warranty, weights),
         "gold.circularity_products",
         root,
     )
-    out.tables["gold.circularity_components"] = _write(
+    out.tables["gold.circularity_components"] = write_table(
         lifecycle.circularity_score_components(components, products, bom, claims, scores, weights),
         "gold.circularity_components",
         root,
     )
     if with_rollup:
-        out.tables["gold.lifecycle_rollup"] = _write(
+        out.tables["gold.lifecycle_rollup"] = write_table(
             lifecycle.lifecycle_rollup(scores, products), "gold.lifecycle_rollup", root
         )
     return out

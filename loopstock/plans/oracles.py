@@ -648,6 +648,64 @@ SELECT search_category, marketplace_id,
        || '&limit=50' AS request_url
 FROM search_terms"""
 
+CURRENCY_CONVERTED_RESALE_VALUE_SQL = _with(*_MATCH_CHAIN) + """,
+converted AS (
+  SELECT m.sku, s.condition_grade, s.currency, s.price_amount::DOUBLE * CASE WHEN s.currency = 'USD' THEN 1 ELSE
+           (SELECT max_by(usd_per_unit, rate_date) FROM fx_rates f
+            WHERE f.usd_per_unit > 0 AND f.currency = s.currency AND f.rate_date <= s.scraped_at::DATE) END AS price_usd
+  FROM silver s JOIN matches m USING (listing_key) WHERE m.sku IS NOT NULL AND NOT m.ambiguous)
+SELECT sku, condition_grade, count(*)::BIGINT AS listings, count_if(currency <> 'USD')::BIGINT AS foreign_listings,
+       median(price_usd) AS median_price_usd, any_value(p.list_price) AS list_price,
+       median(price_usd) / nullif(any_value(p.list_price)::DOUBLE, 0) AS retention
+FROM converted LEFT JOIN products p USING (sku) WHERE price_usd IS NOT NULL GROUP BY 1, 2"""
+
+LISTING_VELOCITY_BY_GRADE_SQL = _with(*_LISTING_CHAIN) + """,
+seen AS (
+  SELECT listing_key, min(scraped_at)::DATE AS first_day, max(scraped_at)::DATE AS last_day
+  FROM valid WHERE scraped_at IS NOT NULL GROUP BY 1),
+gone AS (
+  SELECT s.condition_grade, (floor(s.price_amount / 100) * 100)::DECIMAL(12,2) AS price_band, v.first_day,
+         (SELECT min(c.scraped_at::DATE) FROM cleaned c
+          WHERE c.search_category = s.search_category AND c.scraped_at::DATE > v.last_day) AS gone_on
+  FROM seen v JOIN silver s USING (listing_key) WHERE s.currency = 'USD')
+SELECT condition_grade, price_band, count(*)::BIGINT AS listings, count(gone_on)::BIGINT AS disappeared,
+       median((gone_on - first_day)::DOUBLE) AS median_days
+FROM gone GROUP BY 1, 2"""
+
+MATERIAL_RECOVERY_POTENTIAL_SQL = """
+SELECT p.category, c.kind, sum(kg) AS total_kg, coalesce(sum(kg) FILTER (b.reusable), 0) AS reusable_kg,
+       coalesce(sum(kg) FILTER (c.hazardous), 0) AS hazardous_kg,
+       coalesce(sum(kg) FILTER (c.hazardous AND b.reusable IS NOT TRUE), 0) AS disposal_kg
+FROM (SELECT DISTINCT * FROM bom) b JOIN products p USING (sku) JOIN components c USING (component_id),
+     LATERAL (SELECT p.units_sold * b.quantity * c.weight_g / 1000 AS kg)
+GROUP BY 1, 2"""
+
+WARRANTY_CLAIMS_TRIANGLE_SQL = _with(VALID_CLAIMS) + """,
+named AS (SELECT p.category, date_trunc('month', sold_on)::DATE AS sold_month, date_trunc('month', claimed_on)::DATE AS claim_month
+          FROM valid_claims JOIN products p USING (sku)),
+cohorts AS (SELECT p.category, date_trunc('month', sold_month)::DATE AS sold_month, sum(units)::BIGINT AS units
+            FROM (SELECT DISTINCT * FROM monthly_unit_sales) JOIN products p USING (sku) GROUP BY 1, 2 HAVING sum(units) > 0),
+grid AS (SELECT c.*, unnest(range(0, 1 + date_diff('month', sold_month, (SELECT max(claim_month) FROM named))))::INTEGER AS months_in_service
+         FROM cohorts c)
+SELECT g.category, g.sold_month, g.months_in_service, g.units,
+       (count(*) FILTER (date_diff('month', n.sold_month, n.claim_month) = months_in_service))::BIGINT AS claims,
+       count(n.claim_month)::BIGINT AS cumulative_claims, count(n.claim_month) / g.units AS cumulative_rate
+FROM grid g LEFT JOIN named n
+  ON n.category = g.category AND n.sold_month = g.sold_month AND date_diff('month', n.sold_month, n.claim_month) <= months_in_service
+GROUP BY 1, 2, 3, 4"""
+
+BUILD_DASHBOARD_MODEL_SQL = _with(*_MATCH_CHAIN, VALID_CLAIMS) + """,
+events AS (
+  SELECT sold_month AS day, sku, units AS units_sold, 0 AS claims, 0 AS repaired, 0 AS listings
+  FROM (SELECT DISTINCT * FROM monthly_unit_sales)
+  UNION ALL SELECT claimed_on, sku, 0, 1, repaired::INT, 0 FROM valid_claims
+  UNION ALL SELECT min(v.scraped_at)::DATE, any_value(CASE WHEN NOT m.ambiguous THEN m.sku END), 0, 0, 0, 1
+  FROM valid v JOIN matches m USING (listing_key) WHERE v.scraped_at IS NOT NULL GROUP BY listing_key)
+SELECT date_trunc('month', day)::DATE AS month, coalesce(p.sku, 'UNKNOWN') AS sku,
+       coalesce(sum(e.units_sold), 0)::BIGINT AS units_sold, sum(claims)::BIGINT AS claims, sum(repaired)::BIGINT AS repaired,
+       sum(listings)::BIGINT AS listings
+FROM events e LEFT JOIN products p USING (sku) GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_listings": CLEAN_LISTINGS_SQL,
     "grade_condition": GRADE_CONDITION_SQL,
@@ -708,4 +766,9 @@ ORACLE_SQL: dict[str, str] = {
     "seller_feedback_profile": SELLER_FEEDBACK_PROFILE_SQL,
     "search_requests": SEARCH_REQUESTS_SQL,
     "resale_price_index": RESALE_PRICE_INDEX_SQL,
+    "currency_converted_resale_value": CURRENCY_CONVERTED_RESALE_VALUE_SQL,
+    "listing_velocity_by_grade": LISTING_VELOCITY_BY_GRADE_SQL,
+    "material_recovery_potential": MATERIAL_RECOVERY_POTENTIAL_SQL,
+    "warranty_claims_triangle": WARRANTY_CLAIMS_TRIANGLE_SQL,
+    "build_dashboard_model": BUILD_DASHBOARD_MODEL_SQL,
 }
