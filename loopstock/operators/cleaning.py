@@ -166,19 +166,20 @@ def latest_order_key(columns: list[str]) -> F.Column:
     )
 
 
-def latest_listings(valid: DataFrame) -> DataFrame:
+def latest_listings(valid: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``listing_key``: the newest scrape among valid rows.
 
+    Equal keys in different values of the columns ``within`` stay apart.
     ``valid`` holds validated rows with a null ``reject_reason``.  The choice is
     a ``min_by`` over :func:`latest_order_key`, an aggregate that Spark combines
     on the map side before shuffling by ``listing_key``.
     """
     keyed = valid.withColumn("listing_key", text.listing_key(F.col("listing_url")))
     payload = F.struct(*[F.col(n) for n in SILVER_COLUMNS[1:]])
-    best = keyed.groupBy("listing_key").agg(
+    best = keyed.groupBy(*within, "listing_key").agg(
         F.min_by(payload, latest_order_key(keyed.columns)).alias("row")
     )
-    return best.select("listing_key", *[F.col(f"row.{n}").alias(n) for n in SILVER_COLUMNS[1:]])
+    return best.select(*within, "listing_key", *[F.col(f"row.{n}").alias(n) for n in SILVER_COLUMNS[1:]])
 
 
 def silver_listings(raw: DataFrame) -> DataFrame:

@@ -292,6 +292,12 @@ def unambiguous_matches(listings: DataFrame, matches: DataFrame) -> DataFrame:
     return listings.join(good, "listing_key")
 
 
+def resolve_titles(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """``product_title, sku, ambiguous`` for every distinct title: the match any listing of that title gets."""
+    titles = listings.select("product_title").dropna().distinct().withColumn("_title", F.col("product_title"))
+    return resolve_matches(titles, products, key="_title").select(F.col("_title").alias("product_title"), "sku", "ambiguous")
+
+
 def rank_within(df: DataFrame, partition: list[str], order: list[F.Column], k: int) -> DataFrame:
     """Rows ranked 1..k within each partition by ``order`` (``rank`` column, INT).
 

@@ -57,11 +57,10 @@ def circularity_trend(
     calendar = F.array(*map(F.lit, months))
 
     states = monthly_states(dated)
-    titles = states.select(F.col("product_title").alias("title"), "product_title").distinct()
-    named = matching.resolve_matches(titles, products, key="title").filter(F.col("sku").isNotNull() & ~F.col("ambiguous"))
+    named = matching.resolve_titles(states, products).filter(F.col("sku").isNotNull() & ~F.col("ambiguous"))
     resale = (
         states.filter((F.col("currency") == currency) & F.col("condition_grade").isin(*RESALE_GRADES))
-        .join(named.select(F.col("title").alias("product_title"), "sku"), "product_title")
+        .join(named.select("product_title", "sku"), "product_title")
         .groupBy("sku", "price_amount", "month", "until")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -35,14 +35,13 @@ LAYER_TABLES = [
 
 
 def table_location(root: str, name: str) -> str:
-    layer, table = name.split(".")
-    return f"{root}/{layer}/{table}"
+    return "/".join([root, *name.split(".")[-2:]])
 
 
 def write_table(df: DataFrame, name: str, root: str, format: str = "parquet") -> DataFrame:
+    """Replace table ``name`` under ``root``, creating its namespace if needed; return the table."""
     spark = df.sparkSession
-    layer = name.split(".")[0]
-    catalog.ensure_namespace(spark, layer, f"{root}/{layer}.db")
+    catalog.ensure_namespace_beside(spark, name, table_location(root, name))
     catalog.overwrite_table(df, name, table_location(root, name), format)
     return catalog.read_table(spark, name)
 
@@ -55,6 +54,7 @@ def ingest_bronze(
     multiline: bool = True,
     name: str = "bronze.listings",
     ingested_at=None,
+    format: str = "parquet",
 ) -> catalog.LoadReport:
     """Load a raw listing JSON feed into Bronze with lineage columns.
 
@@ -66,9 +66,7 @@ def ingest_bronze(
     feed = feeds.read_json_feed(spark, feed_path, multiline=multiline)
     rows = tag_lineage(feed, source, ingested_at)
     cols = [c for c in rows.columns if c != "_corrupt_record"] + ["_corrupt_record"]
-    layer = name.split(".")[0]
-    catalog.ensure_namespace(spark, layer, f"{root}/{layer}.db")
-    return catalog.load_snapshot(rows.select(*cols), name, table_location(root, name))
+    return catalog.load_snapshot(rows.select(*cols), name, table_location(root, name), format)
 
 
 @dataclass

@@ -1,7 +1,8 @@
 """Layer tables in the session catalog.
 
 Tables are external: each lives at an explicit path and is registered under a
-two-part name such as ``bronze.listings``.  Overwriting replaces all rows of
+name such as ``bronze.listings``, which may also lack the namespace or have a
+catalog before it.  Overwriting replaces all rows of
 the table (a snapshot load).  Parquet is the default format; ``delta`` is
 passed through for sessions that have it.
 """
@@ -25,6 +26,11 @@ def stamp_ingested_at(df: DataFrame, at=None) -> DataFrame:
     return df.withColumn("ingested_at", ts)
 
 
+def namespace_of(name: str) -> str | None:
+    """The namespace of a table name of one to three parts: ``schema``, ``catalog.schema`` or none."""
+    return name.rpartition(".")[0] or None
+
+
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the layer's namespace if it is missing."""
     if location:
@@ -33,6 +39,13 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}")
 
 
+def ensure_namespace_beside(spark: SparkSession, name: str, path: str) -> None:
+    """Create the namespace of table ``name``, if it has one, beside the table's folder ``path``."""
+    namespace = namespace_of(name)
+    if namespace:
+        ensure_namespace(spark, namespace, f"{path.rstrip('/').rsplit('/', 2)[0]}/{namespace.rpartition('.')[2]}.db")
+
+
 def overwrite_table(
     df: DataFrame,
     name: str,
@@ -47,6 +60,23 @@ def overwrite_table(
     writer.saveAsTable(name)
 
 
+def replace_partitions(df: DataFrame, name: str, path: str, by: str, format: str = "parquet") -> None:
+    """Replace the partitions of ``name`` that ``df`` has rows for; all others keep their rows.
+
+    Creates the table at ``path``, partitioned by ``by``, if it is missing.
+    Rows are dealt so that a partition gets few files and a very large one is
+    written by several tasks.
+    """
+    spark = df.sparkSession
+    dealt = df.hint("rebalance", by)
+    if not spark.catalog.tableExists(name):
+        overwrite_table(dealt, name, path, format, [by])
+        return
+    dealt.write.format(format).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).save(path)
+    if format != "delta" and spark.conf.get("spark.sql.catalogImplementation") == "hive":
+        spark.catalog.recoverPartitions(name)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Every column of a catalog table."""
     spark.catalog.refreshTable(name)
@@ -92,10 +122,7 @@ def load_snapshot(
 ) -> LoadReport:
     """Count, overwrite ``name`` with ``df``, re-read it and count again."""
     spark = df.sparkSession
-    namespace = name.split(".")[0] if "." in name else None
-    if namespace:
-        # The namespace lives beside the table's own folder, not in the working directory.
-        ensure_namespace(spark, namespace, f"{path.rstrip('/').rsplit('/', 2)[0]}/{namespace}.db")
+    ensure_namespace_beside(spark, name, path)
     before = df.count()
     overwrite_table(df, name, path, format)
     table = read_table(spark, name)

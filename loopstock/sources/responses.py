@@ -49,10 +49,11 @@ def _read_fields(value: Column, fields: T.StructType, path: str = "$") -> Column
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Decode each body; adds ``parsed`` (struct) and ``parseable`` (body is a JSON object).
 
-    A body that is not JSON, is truncated, goes on after its end, repeats a
-    key within an object, or is JSON but not an object is not parseable.  A
-    value of an unexpected type costs only its own field: ``itemSummaries`` is
-    null unless it is an array, and its elements are null unless objects.
+    A body that is not JSON, is truncated, goes on after its end, or is JSON
+    but not an object is not parseable.  A value of an unexpected type costs
+    only its own field: ``itemSummaries`` is null unless it is an array, and
+    its elements are null unless objects.  Variants take no object that repeats
+    a key, so such a body is read by its schema; the last value of a key counts.
     """
     # The parser stops at the end of the first value; a mark behind the body shows that nothing else followed.
     end = "end of body"
@@ -65,9 +66,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         ),
     )
     ended = F.try_variant_get("_whole", "$[1]", "string").eqNullSafe(F.lit(end))
+    repeats_key = F.col("_whole").isNull() & (F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(f', "{end}"]'))) == 2)
+    by_schema = F.from_json("body", T.StructType([T.StructField("itemSummaries", T.ArrayType(SEARCH_ITEM))]))
+    found = F.when(repeats_key, by_schema["itemSummaries"]).otherwise(items)
     return (
         responses.withColumn("_whole", whole)
-        .withColumns({"parsed": F.struct(items.alias("itemSummaries")), "parseable": F.coalesce(is_object, F.lit(False)) & ended})
+        .withColumns(
+            {
+                "parsed": F.struct(found.alias("itemSummaries")),
+                "parseable": F.coalesce(is_object & (ended | repeats_key), F.lit(False)),
+            }
+        )
         .drop("_whole")
     )
 
