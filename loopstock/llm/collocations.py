@@ -26,7 +26,7 @@ from loopstock.operators.matching import rank_within
 from loopstock.session import materialize
 
 #: Bytes of text whose suffixes share a bucket, on average.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 6 << 20
 #: Words whose suffixes are added up before they are handed on.
 HELD_WORDS = 1_500_000
 #: Longest piece of a text whose words are held as a list at once.
