@@ -11,6 +11,7 @@ error with the simple baseline the model has to beat.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -202,3 +203,55 @@ def evaluate_claim_rate(predictions: DataFrame, products: DataFrame) -> DataFram
         F.avg(F.abs(F.col("predicted_rate") - F.col("claim_rate"))).alias("model_mae"),
         F.avg(F.abs(F.coalesce("cat_mean", F.lit(0.0)) - F.col("claim_rate"))).alias("baseline_mae"),
     )
+
+
+#: Grades that a usable condition can state.
+KNOWN_GRADES = ["new", "open_box", "refurbished", "used", "for_parts"]
+
+
+def infer_missing_condition(
+    priced: DataFrame, valid: DataFrame, products: DataFrame, seed: int = 7, trees: int = 40, depth: int = 10
+) -> DataFrame:
+    """Tell the condition grade of each priced match from its price, its product and the listing's other scrapes.
+
+    A random forest learns from listings whose grade is known, four fifths of
+    the SKUs.  ``split`` is ``predict`` where the grade is unknown, else
+    ``train`` or ``test``.  It reads how far the price lies below the list price
+    and below its first and highest price, the age and kind of the product, and
+    never the condition text or a grade.  Without any known grade every listing
+    counts as used.
+    """
+    seen = valid.groupBy("listing_key").agg(
+        F.max("price_amount").alias("highest"), F.min_by("price_amount", "scraped_at").alias("first"), F.count(F.lit(1)).alias("scrapes")
+    )
+    catalogue = products.filter(F.col("list_price").isNotNull()).select("sku", "brand", "category", "list_price", "launched_on", "units_sold")
+    rows = priced.filter(F.col("scraped_at").isNotNull()).join(catalogue, "sku").join(seen, "listing_key")
+
+    def share(price: str, of: str) -> F.Column:
+        """Logarithm of a price ratio, -10 where there is none."""
+        ratio = F.when(F.col(of) > 0, F.col(price).cast("double") / F.col(of).cast("double"))
+        return F.coalesce(F.log(ratio), F.lit(-10.0))
+
+    numbers = {
+        "to_list": share("price_amount", "list_price"),
+        "to_highest": share("price_amount", "highest"),
+        "first_to_list": share("first", "list_price"),
+        "list_level": F.log1p(F.col("list_price").cast("double")),
+        "age": F.datediff(F.to_date("scraped_at"), F.col("launched_on")).cast("double"),
+        "sold": F.log1p(F.col("units_sold").cast("double")),
+        "times_seen": F.col("scrapes").cast("double"),
+    }
+    grade = F.array_position(F.array(*map(F.lit, KNOWN_GRADES)), F.col("condition_grade"))
+    examples = split_by_key(
+        rows.select("listing_key", "sku", "condition_grade", "brand", "category", *[c.alias(n) for n, c in numbers.items()]), "sku", seed=seed
+    ).withColumns({"split": F.when(grade > 0, F.col("split")).otherwise("predict"), "label": (grade - 1).cast("double")})
+    train = examples.filter(F.col("split") == "train")
+    columns = ["listing_key", "sku", "split", "condition_grade"]
+    if train.isEmpty():
+        return examples.select(*columns, F.lit("used").alias("predicted_grade"))
+    cats = ["category", "brand"]
+    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in cats] + list(numbers), outputCol="features")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=_bins(examples, cats), minInstancesPerNode=5, seed=seed)
+    scored = Pipeline(stages=_indexers(cats) + [assembler, forest]).fit(train).transform(examples)
+    predicted = F.element_at(F.array(*map(F.lit, KNOWN_GRADES)), F.col("prediction").cast("int") + 1)
+    return scored.select(*columns, predicted.alias("predicted_grade"))
