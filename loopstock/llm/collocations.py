@@ -64,9 +64,9 @@ class SuffixCounter:
             end = text.find(b" ", start + PIECE_BYTES)
             end = len(text) if end < 0 else end
             words = text[start:end].split()
-            self.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+            self.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
             start = end
-        self.append(np.zeros(1, np.int64))
+        self.append(np.zeros(1, np.int32))
 
     def append(self, numbers: np.ndarray) -> None:
         self.held.append(numbers)
@@ -78,12 +78,13 @@ class SuffixCounter:
         Single words are rows of their own, since their suffixes go to many
         buckets.  The empty suffix carries the number of all words.
         """
-        stream, size = np.concatenate([*self.held, np.zeros(self.longest, np.int64)]), len(self.numbers)
+        stream, size = np.concatenate([*self.held, np.zeros(self.longest, np.int32)]), len(self.numbers)
+        self.held.clear()
         starts = np.flatnonzero(stream[: -self.longest])
         columns = [stream[starts]]
         for ahead in range(1, self.longest):
             columns.append(np.where(columns[-1] > 0, stream[starts + ahead], 0))
-        key, top = columns[0], size
+        key, top = columns[0].astype(np.int64), size
         for column in columns[1:]:
             if top > 2**62 // size:
                 key = np.unique(key, return_inverse=True)[1]
@@ -93,10 +94,11 @@ class SuffixCounter:
         begins = np.flatnonzero(np.diff(key[order], prepend=-1))
         first, counts = order[begins], np.diff(np.append(begins, len(order)))
         suffixes = np.stack([column[first] for column in columns], axis=1)
+        del key, order, columns
         longer = suffixes[:, 1] > 0
         single = np.bincount(stream, minlength=size)
         single[0] = len(starts)
-        alone = np.zeros((size, self.longest), np.int64)
+        alone = np.zeros((size, self.longest), np.int32)
         alone[:, 0] = np.arange(size)
         suffixes, counts = np.concatenate([suffixes[longer], alone]), np.concatenate([counts[longer], single])
         hashes = np.array([zlib.crc32(word) for word in self.numbers], np.uint64)
