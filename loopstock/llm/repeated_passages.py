@@ -20,7 +20,8 @@ stretches share anchors and travel together as one run.
    earlier match of full length (its longest previous factor) or a later one.
    An anchor whose runs are too many for one task (a common phrase in ever
    different text) is split: its stretches are counted by their hashes instead.
-4. The findings are joined to all runs and gathered per document.
+4. The findings are joined to all runs and gathered per document.  A bitmap of
+   the findings first drops the runs, and spares the documents, without any.
 
 With ``keep_first`` the earliest copy of a passage stays (documents in order
 of id, then text), otherwise every copy goes.  Null texts count as empty.
@@ -39,6 +40,7 @@ from pyspark.sql import functions as F
 
 from loopstock.llm.expressions import text_key
 from loopstock.llm.hashing import BASES, SubstringHashes, sliding_min
+from loopstock.llm.key_filter import with_possible
 from loopstock.llm.unit_cache import in_batches
 from loopstock.session import broadcast_if_small, materialize
 
@@ -255,11 +257,14 @@ def repeated_ranges(docs: DataFrame, length: int = 200, keep_first: bool = False
     split = closer.filter("split")
     if split.limit(1).count():
         ranges = ranges.unionByName(match_stretches(cut_runs(docs, split, length), length, keep_first))
-    found = variants.join(ranges, ["anchor", "digest"], "left").select("anchor", "digest", "copies", "first", "ranges")
+    found = variants.join(ranges, ["anchor", "digest"], "left").filter("copies > 1 or ranges is not null")
+    found = materialize(found.select("anchor", "digest", "copies", "first", "ranges"), "repeated-runs")
     here = F.struct("doc_id", "text_key", "start", "n")
     whole = ~here.eqNullSafe(F.col("first")) if keep_first else F.col("copies") > 1
     everything = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("n").alias("b")))
-    hits = runs.join(found, ["anchor", "digest"]).select(
+    run = F.xxhash64("anchor", "digest")
+    possible = with_possible(runs.drop("inner"), run, found, run).filter("_possible")
+    hits = possible.join(found, ["anchor", "digest"]).select(
         "doc_id", "text_key", "start", F.when(whole, everything).otherwise(F.col("ranges")).alias("ranges")
     )
     moved = F.transform("ranges", lambda r: F.struct((F.col("start") + r["a"]).alias("a"), (F.col("start") + r["b"]).alias("b")))
@@ -285,7 +290,12 @@ def spans(ranges: list[dict], length: int) -> list[tuple[int, int]]:
 def with_cut(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``docs`` with ``_cut``: the bytes left of the text, and the bytes and stretches removed."""
     found = repeated_ranges(docs, length, keep_first).withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "ranges": "_ranges"})
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (text_key() == found["_key"]), "left")
+    found = materialize(found, "passage-ranges")
+    marked = with_possible(docs, F.xxhash64("doc_id", text_key()), found, F.xxhash64("_id", "_key"))
+    # Only texts that can lose bytes are shuffled.
+    some, others = marked.filter("_possible"), marked.filter("not _possible")
+    same = some["doc_id"].eqNullSafe(found["_id"]) & (text_key() == found["_key"])
+    joined = some.join(found, same, "left").unionByName(others, allowMissingColumns=True)
 
     @F.udf("kept binary, n_removed bigint, n_spans bigint", useArrow=True)
     def cut(text, ranges):
@@ -300,7 +310,7 @@ def with_cut(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     plain = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     whole = F.struct(plain.alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     part = F.when(F.col("_ranges").isNull(), whole).otherwise(cut(plain, "_ranges"))
-    return joined.withColumn("_cut", part).drop("_id", "_key", "_ranges")
+    return joined.withColumn("_cut", part).drop("_id", "_key", "_ranges", "_possible")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
