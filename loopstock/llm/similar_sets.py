@@ -18,9 +18,11 @@ so it is enough to compare sets that share the contents of a segment.
 Documents with the same shingles are one node of the search from the start.
 Every segment is led by the node whose contents most others share, and a node is
 first compared with the leader it meets in most segments; groups of near copies
-mostly collapse there.  Nodes still apart are
-compared pairwise within their segments, after a parity sketch of 1024 bits,
-which never exceeds the true difference, has ruled out most pairs join.  Every link is confirmed on the full sets.
+mostly collapse there.  Nodes still apart then meet one other node of each of
+their segments, twice, which takes one row a segment instead of one a pair.
+Only what is apart even then is compared pairwise within its segments.  A parity
+sketch of 1024 bits, which never exceeds the true difference, rules out most
+pairs, and every link is confirmed on the full sets.
 
 These links connect every group but are not all there are.  Two linked sets are
 always in one group, so all links are counted there: groups are dealt into
@@ -62,6 +64,9 @@ BROADCAST_ROWS = 2_000_000
 BLOCK_ELEMENTS = 500_000
 PER_SET = 500
 
+#: How often nodes are compared with chosen nodes of their segments before all that are still apart are compared.
+GUIDED_TURNS = 2
+
 #: Columns of a matrix that are multiplied at once.
 COLUMNS = 4096
 
@@ -308,6 +313,41 @@ def count_links(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return counts.groupBy("node").agg(F.sum("others").alias("others"))
 
 
+def open_segments(entry: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key, node, kept, label`` of segments whose nodes are not all known to be connected.
+
+    Nodes with equal labels are connected; a node without one is its own.
+    """
+    entry = entry.join(labels, "node", "left").select("key", "node", "kept", F.coalesce("label", "node").alias("label"))
+    # Most segments are shared by nodes of one group only, which need no comparison.
+    mixed = entry.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("kept").alias("any"))
+    return entry.join(mixed.filter("low < high and any").select("key"), "key")
+
+
+def guide_links(entry: DataFrame, sizes: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+    """``a, b, label``: links of nodes with the guides of their segments, and the label of the guide.
+
+    Every segment names one of its nodes by hash, so a node meets about as many
+    guides as it has segments, however many other nodes are in them.
+    """
+    by_chance = F.xxhash64("key", "node", F.lit(turn))
+    guides = entry.groupBy("key").agg(F.max(F.struct(by_chance.alias("rank"), "node", "label")).alias("guide"))
+    met = (
+        entry.join(guides, "key")
+        .filter(F.col("label") != F.col("guide.label"))
+        .select(F.col("node").alias("a"), F.col("guide.node").alias("b"), F.col("guide.label").alias("label"))
+        .distinct()
+    )
+    near = (
+        met.join(sizes.alias("x"), F.col("a") == F.col("x.node"))
+        .join(sizes.alias("y"), F.col("b") == F.col("y.node"))
+        .filter(may_link("x", "y"))
+        .select("a", "b", "label")
+    )
+    near = materialize(near, "met-guides")
+    return materialize(confirm(near.select("a", "b"), sets).join(near, ["a", "b"]), "guide-links")
+
+
 def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``a, b``: enough links between nodes to connect every group of similar sets; and the sets of all nodes with links."""
     # Entries of keys that two different nodes share. Sorting spills, so a common key costs no memory.
@@ -363,17 +403,17 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
     dearest = F.row_number().over(
         Window.partitionBy("node", "spare").orderBy(F.col("holders").desc(), "key")
     )
-    labels = held.select("node").distinct().join(
-        first.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left"
-    )
-    entry = (
-        held.select("key", "node", (dearest > F.col("spare")).alias("kept"))
-        .join(labels.select("node", F.coalesce("label", "node").alias("label")), "node")
-    )
-    # Most segments are shared by nodes of one group only, which need no comparison.
-    mixed = entry.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("kept").alias("any"))
-    mixed = mixed.filter("low < high and any").select("key")
-    entry = materialize(entry.join(mixed, "key"), "open-segments").join(sizes, "node")
+    kept = held.select("key", "node", (dearest > F.col("spare")).alias("kept"))
+    entry = materialize(open_segments(kept, first.select(F.col("a").alias("node"), F.col("b").alias("label"))), "open-segments")
+    links = first
+    for turn in range(GUIDED_TURNS):
+        near = guide_links(entry, sizes, sets, turn)
+        links = links.unionByName(near.select("a", "b"))
+        joined = near.groupBy(F.col("a").alias("node")).agg(F.min("label").alias("label"))
+        own = entry.select("node", F.col("label").alias("old")).distinct()
+        labels = own.join(joined, "node", "left").select("node", F.coalesce("label", "old").alias("label"))
+        entry = materialize(open_segments(entry.select("key", "node", "kept"), labels), "open-segments")
+    entry = entry.join(sizes, "node")
     rest = (
         entry.alias("x")
         .join(entry.alias("y"), F.col("x.key") == F.col("y.key"))
@@ -382,7 +422,7 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    return first.unionByName(materialize(confirm(rest, sets), "pair-links")), sets
+    return links.unionByName(materialize(confirm(rest, sets), "pair-links")), sets
 
 
 def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
