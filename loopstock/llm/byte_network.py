@@ -6,28 +6,43 @@ bounded.  The strongest and the mean response of each filter over all chunks
 are combined into one probability by a logistic layer.
 
 The network is trained on a bounded sample of labelled documents
-(``MAX_TRAINING_ROWS``, chosen by hash of the id) of which it reads random
-crops; scoring reads whole texts.  Only the bytes are inputs.  Null and empty
-texts are scored like a text whose filters never respond.
+(``MAX_TRAINING_ROWS``, chosen by hash of the id).  Spark cuts pieces from all
+over each of them, and every training step pools several pieces of a document
+as scoring pools its chunks.  Scoring reads whole texts.  Only the bytes are
+inputs.  Texts are filled up with zero bytes to the next filter position; null
+and empty texts are scored as zero bytes alone.  Rows that repeat are each
+scored, and alike.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that are brought to the driver for training, at most.
 MAX_TRAINING_ROWS = 3000
 
-#: Bytes of a training crop, and of each chunk in scoring.
-CROP = 1024
+#: Pieces that are cut from a training text, at most, and their bytes; shorter texts are covered whole.
+PIECES = 32
+PIECE = 256
+
+#: Pieces of a document that a training step looks at, one from each equal part of the text.
+VIEWS = 4
+
+#: Bytes of each chunk in scoring.
 CHUNK = 16384
 
 WIDTH, FILTERS, STRIDE, DIMENSIONS = 8, 24, 2, 6
 
 
+def filled(text: bytes) -> bytes:
+    """``text`` with zero bytes up to the end of a filter position, so that every byte is read."""
+    size = max(len(text), WIDTH)
+    return text.ljust(size + (size - WIDTH) % STRIDE, b"\0")
+
+
 class ByteNetwork:
     """Embedding of bytes, one convolution, maximum and mean pooling, logistic output."""
 
@@ -50,23 +65,24 @@ class ByteNetwork:
     def pooled(self, text: bytes) -> np.ndarray:
         """Strongest and mean response of each filter over the whole text."""
         top, total, n = np.zeros(FILTERS, np.float32), np.zeros(FILTERS, np.float64), 0
-        data = np.frombuffer(text, np.uint8)
+        data = np.frombuffer(filled(text), np.uint8)
         # Chunks overlap by a filter's width less a step, so each position falls into exactly one.
-        for start in range(0, max(len(data) - WIDTH + 1, 0), CHUNK):
+        for start in range(0, len(data) - WIDTH + 1, CHUNK):
             response = np.maximum(self.windows(data[start : start + CHUNK + WIDTH - STRIDE]) @ self.filters + self.bias, 0)
             top = np.maximum(top, response.max(axis=0))
             total += response.sum(axis=0)
             n += len(response)
-        return np.concatenate((top, (total / max(n, 1)).astype(np.float32)))
+        return np.concatenate((top, (total / n).astype(np.float32)))
 
     def score(self, text: bytes) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.pooled(text) @ self.output + self.offset[0], -30, 30))))
 
-    def gradients(self, crops: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
-        """Gradients of the weighted log loss over a batch of crops of equal length."""
-        n = len(crops)
-        at = np.arange(0, crops.shape[1] - WIDTH + 1, STRIDE)[:, None] + np.arange(WIDTH)
-        read = crops[:, at]
+    def gradients(self, views: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+        """Gradients of the weighted log loss over a batch of documents, each given as pieces of equal length."""
+        n = len(views)
+        at = np.arange(0, views.shape[2] - WIDTH + 1, STRIDE)[:, None] + np.arange(WIDTH)
+        read = views[:, :, at].reshape(n, -1, WIDTH)
+        at = read[0]
         seen = self.embedding[read].reshape(n, len(at), -1)
         raw = seen @ self.filters + self.bias
         response = np.maximum(raw, 0)
@@ -81,44 +97,57 @@ class ByteNetwork:
         embedding = np.stack([np.bincount(read.ravel(), to_bytes[:, k], 256) for k in range(DIMENSIONS)], 1)
         return [embedding, seen.reshape(len(flow), -1).T @ flow, flow.sum(0), pooled.T @ error, error.sum(keepdims=True)]
 
-    def train(self, texts: list[bytes], labels: np.ndarray, steps: int = 500, batch: int = 32, seed: int = 7) -> None:
-        """Adam on random crops; both labels weigh the same in each batch, then count by their frequency."""
+    def train(self, texts: list[list[bytes]], labels: np.ndarray, steps: int = 500, batch: int = 32, seed: int = 7) -> None:
+        """Adam on pieces of texts; both labels weigh the same in each batch, then count by their frequency."""
         random = np.random.default_rng(seed)
         labels = np.asarray(labels, np.float32)
-        usable = np.array([len(t) >= WIDTH for t in texts], bool)
-        groups = [np.flatnonzero(usable & (labels == value)) for value in (0, 1)]
+        groups = [np.flatnonzero(labels == value) for value in (0, 1)]
         if not len(groups[0]) or not len(groups[1]):
             self.output[:] = 0
             self.offset[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
             return
-        share = len(groups[1]) / (len(groups[0]) + len(groups[1]))
+        share = len(groups[1]) / len(labels)
         weights = np.array([2 * (1 - share), 2 * share])
         moments = [(np.zeros_like(p, np.float64), np.zeros_like(p, np.float64)) for p in self.parameters()]
         for step in range(1, steps + 1):
             chosen = np.concatenate([random.choice(group, batch // 2) for group in groups])
-            crops = np.zeros((batch, CROP), np.uint8)
-            for row, i in zip(crops, chosen.tolist()):
-                text = texts[i]
-                start = int(random.integers(0, max(len(text) - CROP, 0) + 1))
-                piece = np.frombuffer(text[start : start + CROP], np.uint8)
-                row[:] = np.resize(piece, CROP)
+            views = np.zeros((batch, VIEWS, PIECE), np.uint8)
+            for rows, i in zip(views, chosen.tolist()):
+                pieces = texts[i] or [b""]
+                places = (np.arange(VIEWS) + random.random(VIEWS)) * len(pieces) / VIEWS
+                for row, place in zip(rows, places.astype(int).tolist()):
+                    row[:] = np.resize(np.frombuffer(filled(pieces[place]), np.uint8), PIECE)
             rate = 0.01 * min(1.0, 2 * (1 - step / (steps + 1)))
-            for p, g, (m, v) in zip(self.parameters(), self.gradients(crops, labels[chosen], weights[labels[chosen].astype(int)]), moments):
+            for p, g, (m, v) in zip(self.parameters(), self.gradients(views, labels[chosen], weights[labels[chosen].astype(int)]), moments):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
 
+def pieces_of(text: Column) -> Column:
+    """Up to ``PIECES`` pieces of a text's bytes, one from each equal part of the whole text."""
+    data = F.coalesce(text, F.lit("")).cast("binary")
+    size = F.octet_length(data)
+    n = F.greatest(F.least(F.ceil(size / PIECE), F.lit(PIECES)), F.lit(1)).cast("int")
+
+    def piece(k: Column) -> Column:
+        # Where a part is longer than a piece, the piece lies anywhere in it.
+        shift = F.pmod(F.xxhash64(size, k), F.lit(1000)) / 1000 * F.greatest(size / n - PIECE, F.lit(0))
+        return F.substring(data, F.floor(k * size / n + shift).cast("int") + 1, F.lit(PIECE))
+
+    return F.transform(F.sequence(F.lit(0), n - 1), piece)
+
+
 def train_on(docs: DataFrame, labels: DataFrame, label: str) -> ByteNetwork:
     """A network trained on documents whose id has a ``label`` (0 or 1) in ``labels``."""
+    order = [F.xxhash64("doc_id"), "doc_id", "label"]
     known = labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
-    longest = 16 * CROP  # crops are taken from this much of each training text
-    rows = docs.join(chosen, "doc_id").select("doc_id", F.substring(F.col("text").cast("binary"), 1, longest).alias("text"), "label")
-    rows = sorted(rows.limit(2 * MAX_TRAINING_ROWS).collect(), key=lambda row: row["doc_id"])
+    chosen = known.orderBy(*order).limit(MAX_TRAINING_ROWS)
+    rows = docs.select("doc_id", pieces_of(F.col("text")).alias("pieces")).join(F.broadcast(chosen), "doc_id")
+    rows = rows.orderBy(*order, F.xxhash64("pieces")).limit(MAX_TRAINING_ROWS).collect()
     network = ByteNetwork()
     if rows:
-        network.train([bytes(row["text"] or b"") for row in rows], np.array([row["label"] for row in rows]))
+        network.train([[bytes(piece) for piece in row["pieces"]] for row in rows], np.array([row["label"] for row in rows]))
     return network
 
 

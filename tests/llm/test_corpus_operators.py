@@ -253,6 +253,38 @@ def test_byte_network_learns():
     good = [sentence(rng, 60).encode() for _ in range(60)]
     bad = [b"".join(w + b"## " for w in t.split()) for t in good]
     network = byte_network.ByteNetwork()
-    network.train(good[:40] + bad[:40], np.array([1] * 40 + [0] * 40), steps=120)
+    network.train([[t[:256], t[256:]] for t in good[:40] + bad[:40]], np.array([1] * 40 + [0] * 40), steps=120)
     right = [network.score(t) > 0.5 for t in good[40:]] + [network.score(t) < 0.5 for t in bad[40:]]
     assert np.mean(right) >= 0.9 and 0 <= network.score(b"") <= 1
+
+
+def test_every_byte_of_a_text_is_scored():
+    network = byte_network.ByteNetwork()
+    assert len({network.score(t) for t in (b"", b"a", b"abc", b"#######", b"abcdefgh", b"abcdefghi", b"abcdefghj")}) == 7
+    long = b"word " * 10_000
+    assert network.score(long) != network.score(long + b"#")
+
+
+def test_network_trains_on_all_parts_of_long_texts(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(6)
+    short, long = sentence(rng, 300), "".join(f"{i:07} " for i in range(40_000))
+    rows = spark.createDataFrame([(0, short), (1, long), (2, None)], "doc_id int, text string")
+    pieces = {r.doc_id: [bytes(p) for p in r.p] for r in rows.select("doc_id", byte_network.pieces_of(F.col("text")).alias("p")).collect()}
+    data, at = short.encode(), 0
+    for piece in pieces[0]:
+        start = data.index(piece)
+        assert start <= at
+        at = start + len(piece)
+    assert at == len(data) and pieces[2] == [b""]
+    starts = [long.encode().index(piece) for piece in pieces[1]]
+    assert [start * 32 // len(long) for start in starts] == list(range(32))
+
+
+def test_network_on_tables(spark, docs, texts, nothing):
+    labels = spark.createDataFrame([(i, int("#" not in (t or "#"))) for i, t in enumerate(texts)] * 2, "doc_id bigint, quality int")
+    network = byte_network.train_on(docs.withColumn("score", docs["kept"]), labels, "quality")
+    scores = {r.doc_id: r.score for r in byte_network.score_texts(docs, network).collect()}
+    assert scores.keys() == set(range(len(texts))) and scores[10] < 0.3 < scores[15]
+    assert byte_network.score_texts(nothing, byte_network.train_on(nothing, labels, "quality")).count() == 0
