@@ -19,7 +19,7 @@ Documents with the same shingles are one node of the search from the start.
 Every segment is led by the node whose contents most others share, and a node is
 first compared with the leader it meets in most segments; groups of near copies
 mostly collapse there.  Nodes still apart then meet one other node of each of
-their segments, twice, which takes one row a segment instead of one a pair.
+their segments, which takes one row a segment instead of one a pair.
 Only what is apart even then is compared pairwise within its segments.  A parity
 sketch of 1024 bits, which never exceeds the true difference, rules out most
 pairs, and every link is confirmed on the full sets.
@@ -65,7 +65,7 @@ BLOCK_ELEMENTS = 500_000
 PER_SET = 500
 
 #: How often nodes are compared with chosen nodes of their segments before all that are still apart are compared.
-GUIDED_TURNS = 2
+GUIDED_TURNS = 1
 
 #: Columns of a matrix that are multiplied at once.
 COLUMNS = 4096
@@ -313,10 +313,17 @@ def count_links(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return counts.groupBy("node").agg(F.sum("others").alias("others"))
 
 
+def connected(links: DataFrame) -> DataFrame:
+    """``node, label`` of all nodes with links; those that links connect have the same label."""
+    ends = links.select(F.col("a").cast("string").alias("src"), F.col("b").cast("string").alias("dst"))
+    linked = ends.select(F.col("src").alias("id")).unionByName(ends.select(F.col("dst").alias("id"))).distinct()
+    return connected_components(linked, ends).select(F.col("id").cast("long").alias("node"), F.col("component").cast("long").alias("label"))
+
+
 def open_segments(entry: DataFrame, labels: DataFrame) -> DataFrame:
     """``key, node, kept, label`` of segments whose nodes are not all known to be connected.
 
-    Nodes with equal labels are connected; a node without one is its own.
+    A node without a label is its own.
     """
     entry = entry.join(labels, "node", "left").select("key", "node", "kept", F.coalesce("label", "node").alias("label"))
     # Most segments are shared by nodes of one group only, which need no comparison.
@@ -325,7 +332,7 @@ def open_segments(entry: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def guide_links(entry: DataFrame, sizes: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
-    """``a, b, label``: links of nodes with the guides of their segments, and the label of the guide.
+    """``a, b``: links of nodes with the guides of their segments.
 
     Every segment names one of its nodes by hash, so a node meets about as many
     guides as it has segments, however many other nodes are in them.
@@ -335,17 +342,16 @@ def guide_links(entry: DataFrame, sizes: DataFrame, sets: DataFrame, turn: int)
     met = (
         entry.join(guides, "key")
         .filter(F.col("label") != F.col("guide.label"))
-        .select(F.col("node").alias("a"), F.col("guide.node").alias("b"), F.col("guide.label").alias("label"))
+        .select(F.col("node").alias("a"), F.col("guide.node").alias("b"))
         .distinct()
     )
     near = (
         met.join(sizes.alias("x"), F.col("a") == F.col("x.node"))
         .join(sizes.alias("y"), F.col("b") == F.col("y.node"))
         .filter(may_link("x", "y"))
-        .select("a", "b", "label")
+        .select("a", "b")
     )
-    near = materialize(near, "met-guides")
-    return materialize(confirm(near.select("a", "b"), sets).join(near, ["a", "b"]), "guide-links")
+    return materialize(confirm(near, sets), "guide-links")
 
 
 def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -404,15 +410,11 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
         Window.partitionBy("node", "spare").orderBy(F.col("holders").desc(), "key")
     )
     kept = held.select("key", "node", (dearest > F.col("spare")).alias("kept"))
-    entry = materialize(open_segments(kept, first.select(F.col("a").alias("node"), F.col("b").alias("label"))), "open-segments")
     links = first
+    entry = materialize(open_segments(kept, connected(links)), "open-segments")
     for turn in range(GUIDED_TURNS):
-        near = guide_links(entry, sizes, sets, turn)
-        links = links.unionByName(near.select("a", "b"))
-        joined = near.groupBy(F.col("a").alias("node")).agg(F.min("label").alias("label"))
-        own = entry.select("node", F.col("label").alias("old")).distinct()
-        labels = own.join(joined, "node", "left").select("node", F.coalesce("label", "old").alias("label"))
-        entry = materialize(open_segments(entry.select("key", "node", "kept"), labels), "open-segments")
+        links = links.unionByName(guide_links(entry, sizes, sets, turn))
+        entry = materialize(open_segments(entry.drop("label"), connected(links)), "open-segments")
     entry = entry.join(sizes, "node")
     rest = (
         entry.alias("x")
@@ -427,9 +429,7 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
 
 def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with ``group``, which all sets connected by links share; null for documents without words."""
-    ends = links.select(F.col("a").cast("string").alias("src"), F.col("b").cast("string").alias("dst"))
-    linked = ends.select(F.col("src").alias("id")).unionByName(ends.select(F.col("dst").alias("id"))).distinct()
-    groups = connected_components(linked, ends).select(F.col("id").cast("long").alias("node"), F.col("component").cast("long").alias("group"))
+    groups = connected(links).withColumnRenamed("label", "group")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("group", "node"))
     return nodes.join(groups, "node", "left").withColumn("group", group)
 
