@@ -1,5 +1,5 @@
 """Warranty claim jobs: validation into Silver, delays, failure curves, repeat
-failures, repair costs, monthly trends, survival and forecasts."""
+failures, repair costs, monthly trends, unit sales, claims by age, reserves and defective batches."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from loopstock.functions.stats import count_where, nearest_rank
 from loopstock.functions.time import utc_wall_clock
+from loopstock.operators import cohorts, sales
+from loopstock.plans import layers
 from loopstock.plans.inputs import Inputs
 from loopstock.schemas import MONEY_SUM
-from loopstock.session import run_folder
+from loopstock.session import cache_for_reuse, run_folder
 from loopstock.sources import catalog
 
 
@@ -188,6 +190,34 @@ def validate_bom(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.read_table(spark, "silver.bom").unionByName(catalog.read_table(spark, "silver.bom_quarantine"))
 
 
+def months_in_service(until: str) -> Column:
+    """Calendar months from ``sold_month`` to the month in column ``until``."""
+    return F.months_between(until, "sold_month").cast("int")
+
+
+def _units_sold(i: Inputs, key: str) -> DataFrame:
+    """Reported units per ``key`` (a column of the products) and month, without months that sold none."""
+    return (
+        i.table("monthly_unit_sales").distinct()
+        .join(i.products.select("sku", "category"), "sku")
+        .groupBy(key, F.trunc("sold_month", "month").alias("sold_month"))
+        .agg(F.sum("units").alias("units"))
+        .filter(F.col("units") > 0)
+    )
+
+
+def _failures(i: Inputs) -> DataFrame:
+    """Valid claims of catalogue products with the months of sale and claim."""
+    return _claims_with_category(i).select(
+        "sku", "category", F.trunc("sold_on", "month").alias("sold_month"), F.trunc("claimed_on", "month").alias("claim_month")
+    )
+
+
+def _last_month(failures: DataFrame) -> Column:
+    """The month of the latest claim, as a constant."""
+    return F.lit(failures.agg(F.max("claim_month")).first()[0]).cast("date")
+
+
 def warranty_claims_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each month's sold units that had failed after each month in service, per product category.
 
@@ -195,27 +225,17 @@ def warranty_claims_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     claim, also without claims; later ages are left out.
     """
     i = Inputs(spark, tables_dir)
-    category = i.products.select("sku", "category")
-    cohorts = (
-        i.table("monthly_unit_sales").distinct()
-        .join(category, "sku")
-        .groupBy("category", F.trunc("sold_month", "month").alias("sold_month"))
-        .agg(F.sum("units").alias("units"))
-        .filter(F.col("units") > 0)
-    )
-    claims = _claims_with_category(i).select(
-        "category", F.trunc("sold_on", "month").alias("sold_month"), F.trunc("claimed_on", "month").alias("claim_month")
-    )
+    claims = _failures(i)
+    return _triangle(i, claims, _last_month(claims))
 
-    def months_in_service(until: str) -> Column:
-        return F.months_between(until, "sold_month").cast("int")
 
+def _triangle(i: Inputs, claims: DataFrame, last_month: Column) -> DataFrame:
     failed = claims.groupBy("category", "sold_month", months_in_service("claim_month").alias("months_in_service")).agg(
         F.count(F.lit(1)).alias("claims")
     )
     ages = F.explode(F.sequence(F.lit(0), months_in_service("last_month"))).alias("months_in_service")
     grid = (
-        cohorts.withColumn("last_month", F.lit(claims.agg(F.max("claim_month")).first()[0]).cast("date"))
+        _units_sold(i, "category").withColumn("last_month", last_month)
         .filter(F.col("last_month") >= F.col("sold_month"))
         .select("category", "sold_month", "units", ages)
     )
@@ -231,3 +251,47 @@ def warranty_claims_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cumulative_claims",
         (F.col("cumulative_claims") / F.col("units")).alias("cumulative_rate"),
     )
+
+
+def warranty_reserve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write ``gold.warranty_reserve``: claims still to come per category and month of sale, and their repair cost."""
+    i = Inputs(spark, tables_dir)
+    repaired = F.count_if("repaired") / F.count(F.lit(1))
+    repairs = _claims_with_category(i).groupBy("category").agg(
+        repaired.alias("repair_rate"),
+        F.avg(F.when(F.col("repaired"), F.col("repair_cost"))).cast("double").alias("mean_repair_cost"),
+    )
+    claims = _failures(i)
+    triangle = cache_for_reuse(_triangle(i, claims, _last_month(claims)))
+    reserve = cohorts.outstanding_claims(triangle, repairs)
+    return layers.write_table(reserve, "gold.warranty_reserve", run_folder(spark, "reserve"))
+
+
+def flag_defective_batches(
+    spark: SparkSession, tables_dir: str, min_claims: int = 3, min_excess: float = 3.0
+) -> DataFrame:
+    """Units of one product sold in one month that fail far more often than their category and age explain."""
+    i = Inputs(spark, tables_dir)
+    claims = _failures(i)
+    last_month = _last_month(claims)
+    failed = claims.groupBy("sku", "sold_month").agg(F.count(F.lit(1)).alias("claims"))
+    batches = (
+        _units_sold(i, "sku").withColumn("last_month", last_month)
+        .filter(F.col("last_month") >= F.col("sold_month"))
+        .withColumn("age", months_in_service("last_month"))
+        .join(failed, ["sku", "sold_month"], "left")
+        .fillna(0, ["claims"])
+        .join(i.products.select("sku", "category"), "sku")
+    )
+    return cohorts.suspect_batches(batches, _triangle(i, claims, last_month), min_claims, min_excess)
+
+
+def load_unit_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write Silver unit sales, their quarantine and a reconciliation with the catalogue; return every row with its outcome."""
+    i = Inputs(spark, tables_dir)
+    root = run_folder(spark, "unit-sales")
+    rows = sales.restored_units(i.table("monthly_unit_sales"), i.products)
+    good = layers.write_table(rows.filter(F.col("reject_reason").isNull()), "silver.unit_sales", root)
+    bad = layers.write_table(rows.filter(F.col("reject_reason").isNotNull()), "silver.unit_sales_quarantine", root)
+    layers.write_table(sales.reconciliation(good, i.products), "silver.unit_sales_reconciliation", root)
+    return good.unionByName(bad)

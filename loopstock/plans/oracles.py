@@ -706,6 +706,46 @@ SELECT date_trunc('month', day)::DATE AS month, coalesce(p.sku, 'UNKNOWN') AS sk
        sum(listings)::BIGINT AS listings
 FROM events e LEFT JOIN products p USING (sku) GROUP BY 1, 2"""
 
+_AGE_RATES = f"""
+WITH triangle AS ({WARRANTY_CLAIMS_TRIANGLE_SQL}),
+rates AS (SELECT category, months_in_service AS age, sum(claims) / sum(units) AS rate FROM triangle GROUP BY 1, 2),
+valid_claims AS (SELECT DISTINCT * FROM warranty_claims WHERE claimed_on >= sold_on)"""
+
+WARRANTY_RESERVE_SQL = _AGE_RATES + """,
+repairs AS (SELECT category, count_if(repaired) / count(*) AS repair_rate, avg(repair_cost) FILTER (repaired) AS mean_cost
+            FROM valid_claims JOIN products USING (sku) GROUP BY 1),
+cohorts AS (SELECT category, sold_month, units, max(months_in_service) AS age, sum(claims)::BIGINT AS claims FROM triangle GROUP BY 1, 2, 3),
+expected AS (SELECT *, units * coalesce((SELECT sum(rate) FROM rates r WHERE r.category = c.category AND r.age > c.age), 0) AS expected_claims
+             FROM cohorts c)
+SELECT category, sold_month, units, claims, expected_claims, expected_claims * repair_rate * mean_cost AS expected_cost
+FROM expected LEFT JOIN repairs USING (category)"""
+
+FLAG_DEFECTIVE_BATCHES_SQL = _AGE_RATES + """,
+last AS (SELECT date_trunc('month', max(claimed_on))::DATE AS month FROM valid_claims JOIN products USING (sku)),
+batches AS (SELECT sku, category, date_trunc('month', sold_month)::DATE AS sold_month, sum(units)::BIGINT AS units
+            FROM (SELECT DISTINCT * FROM monthly_unit_sales) JOIN products USING (sku) GROUP BY 1, 2, 3 HAVING sum(units) > 0),
+counted AS (
+  SELECT b.*, (SELECT count(*) FROM valid_claims v WHERE v.sku = b.sku AND date_trunc('month', v.sold_on) = b.sold_month) AS claims,
+         units * coalesce((SELECT sum(rate) FROM rates r
+                           WHERE r.category = b.category AND r.age <= date_diff('month', b.sold_month, last.month)), 0) AS expected_claims
+  FROM batches b, last WHERE b.sold_month <= last.month),
+compared AS (SELECT *, CASE WHEN expected_claims > 0 THEN (claims - expected_claims) / sqrt(expected_claims) END AS excess FROM counted)
+SELECT sku, sold_month, units, claims, expected_claims, excess, coalesce(claims >= 3 AND excess > 3, false) AS suspect
+FROM compared"""
+
+LOAD_UNIT_SALES_SQL = """
+WITH once AS (SELECT DISTINCT * FROM monthly_unit_sales),
+filled AS (
+  SELECT sku, sold_month, p.sku IS NOT NULL AS known, o.units AS reported,
+         CASE WHEN count(*) FILTER (o.units IS NULL) OVER months = 1
+              THEN p.units_sold - coalesce(sum(o.units) OVER months, 0) END AS left_over
+  FROM once o LEFT JOIN products p USING (sku) WINDOW months AS (PARTITION BY o.sku))
+SELECT sku, sold_month, coalesce(reported, CASE WHEN left_over > 0 THEN left_over END)::BIGINT AS units,
+       reported IS NULL AND coalesce(left_over > 0, false) AS restored,
+       CASE WHEN NOT known THEN 'unknown_sku'
+            WHEN reported IS NULL AND coalesce(left_over <= 0, true) THEN 'missing_units' END AS reject_reason
+FROM filled"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_listings": CLEAN_LISTINGS_SQL,
     "grade_condition": GRADE_CONDITION_SQL,
@@ -771,4 +811,7 @@ ORACLE_SQL: dict[str, str] = {
     "material_recovery_potential": MATERIAL_RECOVERY_POTENTIAL_SQL,
     "warranty_claims_triangle": WARRANTY_CLAIMS_TRIANGLE_SQL,
     "build_dashboard_model": BUILD_DASHBOARD_MODEL_SQL,
+    "warranty_reserve": WARRANTY_RESERVE_SQL,
+    "flag_defective_batches": FLAG_DEFECTIVE_BATCHES_SQL,
+    "load_unit_sales": LOAD_UNIT_SALES_SQL,
 }
