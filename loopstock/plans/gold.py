@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopstock.operators import lifecycle, trend
+from loopstock.operators import lifecycle, passports, trend
 from loopstock.plans import layers
 from loopstock.plans.inputs import Inputs
-from loopstock.session import run_folder
+from loopstock.session import materialize, run_folder
 
 
 def join_bom(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +92,17 @@ def material_recovery_potential(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def build_product_passports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one JSON passport per product with its parts, warranty record and resale value; return the documents' rows."""
+    i = Inputs(spark, tables_dir)
+    rows = materialize(
+        passports.product_passports(i.products, i.components, i.bom, i.resale(), i.warranty, i.product_scores()), "passports"
+    )
+    documents = run_folder(spark, "passport-documents")
+    passports.write_documents(rows, documents)
+    return passports.read_documents(spark, documents, rows.schema)
+
+
 def lifecycle_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard table by category, brand and SKU with subtotals."""
     i = Inputs(spark, tables_dir)

@@ -746,6 +746,19 @@ SELECT sku, sold_month, coalesce(reported, CASE WHEN left_over > 0 THEN left_ove
             WHEN reported IS NULL AND coalesce(left_over <= 0, true) THEN 'missing_units' END AS reject_reason
 FROM filled"""
 
+PLAN_REFURBISHMENT_PURCHASES_SQL = _with(*_MATCH_CHAIN, PRICED, RESALE_CTE, VALID_CLAIMS, JOIN_WARRANTY_CTE) + """,
+seen AS (SELECT listing_key, max(scraped_at)::DATE AS last_day FROM valid WHERE scraped_at IS NOT NULL GROUP BY 1),
+offers AS (
+  SELECT x.listing_key, x.sku, x.condition_grade, x.price_amount, x.price_amount::DOUBLE + w.mean_repair_cost AS cost, r.median_price
+  FROM priced x JOIN seen v USING (listing_key) JOIN join_warranty w ON w.sku = x.sku
+  JOIN resale_value r ON r.sku = x.sku AND r.condition_grade = 'refurbished'
+  WHERE x.condition_grade IN ('used', 'for_parts') AND NOT EXISTS (
+    SELECT 1 FROM cleaned c WHERE c.search_category = x.search_category AND c.scraped_at::DATE > v.last_day))
+SELECT row_number() OVER best::INTEGER AS rank, listing_key, sku, condition_grade, price_amount, cost, median_price - cost AS margin,
+       sum(cost) OVER best AS total_cost
+FROM offers WHERE cost > 0 AND median_price - cost > 0
+WINDOW best AS (ORDER BY (median_price - cost) / cost DESC, listing_key ROWS UNBOUNDED PRECEDING)"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_listings": CLEAN_LISTINGS_SQL,
     "grade_condition": GRADE_CONDITION_SQL,
@@ -811,6 +824,7 @@ ORACLE_SQL: dict[str, str] = {
     "material_recovery_potential": MATERIAL_RECOVERY_POTENTIAL_SQL,
     "warranty_claims_triangle": WARRANTY_CLAIMS_TRIANGLE_SQL,
     "build_dashboard_model": BUILD_DASHBOARD_MODEL_SQL,
+    "plan_refurbishment_purchases": PLAN_REFURBISHMENT_PURCHASES_SQL,
     "warranty_reserve": WARRANTY_RESERVE_SQL,
     "flag_defective_batches": FLAG_DEFECTIVE_BATCHES_SQL,
     "load_unit_sales": LOAD_UNIT_SALES_SQL,
