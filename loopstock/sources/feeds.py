@@ -8,10 +8,15 @@ the crawler's order and a malformed record lands in ``_corrupt_record``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loopstock.schemas import CORRUPT_COLUMN, RAW_LISTING, RAW_LISTING_FEED
 
+# A JSON object without objects inside.  Braces in its strings do not count.
+# The quantifiers never give back what they matched, so long texts are no problem.
+FLAT_RECORD = r'\{(?:[^"{}]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+\}'
+
 # CSV options that let every string survive a round trip.  A null is written
 # as an unquoted empty field and an empty string as a quoted one ("").  On
 # read the parser reports an unquoted empty field as its null marker, which is
@@ -64,13 +69,53 @@ def read_json_feed(
     """Read a listing feed with an explicit schema.
 
     ``multiline=True`` reads files that each hold one JSON array (one row per
-    element; a file that does not parse becomes one corrupt-record row).
+    element; a file that does not parse becomes one corrupt-record row).  Large
+    arrays are split across tasks, see :func:`array_records`.
     ``multiline=False`` reads JSON Lines, which split across tasks.
     """
-    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    options = {"mode": "PERMISSIVE"}
     if CORRUPT_COLUMN in schema.fieldNames():
-        reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-    return reader.option("multiLine", "true" if multiline else "false").json(path)
+        options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
+    reader = spark.read.schema(schema).options(**options)
+    if not multiline:
+        return reader.json(path)
+    records, whole = array_records(spark, path)
+    parsed = F.from_json("record", schema, options).alias("r")
+    rows = records.select(parsed, *[c for c in records.columns if c != "record"]).select("r.*", *[c for c in records.columns if c != "record"])
+    if not whole:
+        return rows
+    rest = reader.option("multiLine", "true").json(path).filter(F.col("_metadata.file_path").isin(whole))
+    return rows.unionByName(rest)
+
+
+def array_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The records of JSON array files as text (``record``), and the files that must be parsed whole.
+
+    A line break never stands inside a JSON string, so a file can be cut at
+    any line, and each task finds the records in its own lines.  That holds for
+    arrays of flat records that each stand within a line.  The text between the
+    records of a file shows whether it is such an array; files with nested or
+    broken records, or records over several lines, are left to Spark's parser.
+    """
+    lines = spark.read.text(path)
+    between = F.regexp_replace("value", FLAT_RECORD, "")
+
+    def count(text: str) -> F.Column:
+        return F.sum(F.length(between) - F.length(F.replace(between, F.lit(text), F.lit(""))))
+
+    files = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.bool_and(between.rlike(r"^[\s,\[\]]*$")).alias("flat"),
+        count("[").alias("opened"),
+        count("]").alias("closed"),
+        count(",").alias("commas"),
+        F.sum(F.regexp_count("value", F.lit(FLAT_RECORD))).alias("records"),
+    )
+    split = F.col("flat") & (F.col("opened") == 1) & (F.col("closed") == 1) & (F.col("commas") == F.greatest(F.col("records") - 1, F.lit(0)))
+    whole = [r["file"] for r in files.filter(~split).select("file").collect()]
+    if whole:
+        lines = lines.filter(~F.col("_metadata.file_path").isin(whole))
+    found = F.explode(F.regexp_extract_all("value", F.lit(FLAT_RECORD), F.lit(0))).alias("record")
+    return lines.select(found, *[c for c in lines.columns if c != "value"]), whole
 
 
 def infer_feed_schema(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 
 from pyspark.sql import functions as F
 
@@ -305,6 +306,43 @@ def test_empty_and_truncated_json_arrays(spark):
     assert len(rows) == 1 and rows[0]["_corrupt_record"] is not None and rows[0]["search_category"] is None
 
 
+def test_large_json_arrays_are_read_by_several_tasks(spark):
+    root = _scratch(spark, "split")
+    # Titles made up to hold what separates records.
+    titles = ['a },{ "b": [1]', "\\", '\\"},', "é ✓\n]", "", None] * 40
+    records = [{"search_category": f"c{i}", "product_title": t} for i, t in enumerate(titles)]
+    with open(f"{root}/feed.json", "w", encoding="utf-8") as fh:
+        fh.write("[" + ",\n".join(json.dumps(r) for r in records) + "]")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        back = feeds.read_json_feed(spark, f"{root}/feed.json")
+        tasks = back.select(F.spark_partition_id()).distinct().count()
+        rows = back.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 1
+    assert sorted((r["search_category"], r["product_title"] or "", r["_corrupt_record"]) for r in rows) == sorted(
+        (r["search_category"], r["product_title"] or "", None) for r in records
+    )
+
+
+def test_json_arrays_of_any_layout(spark):
+    root = _scratch(spark, "layouts")
+    layouts = {
+        "one_line": '[{"price": "1"}, {"price": "2"}]',
+        "pretty": '[\n  {\n    "price": "3"\n  },\n  {\n    "price": "4"\n  }\n]\n',
+        "nested": '[{"price": {"value": 5}},\n{"price": 6.50}]',
+        "single": '{"price": "7"}',
+    }
+    for name, body in layouts.items():
+        with open(f"{root}/{name}.json", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    rows = feeds.read_json_feed(spark, root).collect()
+    assert sorted(r["price"] for r in rows) == ["1", "2", "3", "4", "6.50", "7", '{"value": 5}']
+    assert all(r["_corrupt_record"] is None for r in rows)
+
+
 def _scratch(spark, name):
     import tempfile
 
