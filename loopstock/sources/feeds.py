@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loopstock.schemas import CORRUPT_COLUMN, RAW_LISTING, RAW_LISTING_FEED
+from loopstock.session import run_folder
 
 # A JSON object without objects inside.  Braces in its strings do not count.
 # The quantifiers never give back what they matched, so long texts are no problem.
@@ -125,7 +126,13 @@ def infer_feed_schema(spark: SparkSession, path: str, multiline: bool = True) ->
     which is ascending by name), ``column_name``, ``data_type`` in simple
     lower-case form and ``nullable``.  Inference runs as a Spark job over every
     record; only the resulting field list, one row per column, is built here.
+    The records of large arrays are first written as lines, which split across tasks.
     """
+    if multiline:
+        records, whole = array_records(spark, path)
+        if not whole:
+            path, multiline = run_folder(spark, "feed-records"), False
+            records.select("record").write.text(path)
     inferred = (
         spark.read.option("multiLine", "true" if multiline else "false")
         .option("samplingRatio", "1.0")
