@@ -269,6 +269,12 @@ def test_page_extraction(spark):
     assert rows[1]["price"] is None
 
 
+def test_pages_reach_the_parser_in_small_batches(spark):
+    df = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "<p>made up</p>")], "page_id bigint, fetched_at timestamp, html string")
+    plan = pages.extract_html_listings(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "MapInPandas" not in plan
+
+
 def test_csv_feed_round_trip(spark):
     tmp = _scratch(spark, "csv")
     rows = [
