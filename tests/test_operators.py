@@ -269,6 +269,20 @@ def test_page_extraction(spark):
     assert rows[1]["price"] is None
 
 
+def _products(spark, rows):
+    full = [(sku, brand, model, "phone", decimal.Decimal("10.00"), 1, dt.date(2024, 1, 1)) for sku, brand, model in rows]
+    return spark.createDataFrame(full, "sku string, brand string, model string, category string, list_price decimal(12,2), units_sold bigint, launched_on date")
+
+
+def test_products_of_one_model_are_compared_once(spark):
+    products = _products(spark, [(f"ZT-2LFM{i:02}", "Zentro", "Echo 25 Lite") for i in range(50)] + [("ZT-9AAAAA", "Zentro", "Echo 25")])
+    models = matching.distinct_models(matching.catalogue_dimension(products)).collect()
+    assert sorted((r["sku"], r["skus"]) for r in models) == [("ZT-2LFM00", 50), ("ZT-9AAAAA", 1)]
+    listings = spark.createDataFrame([("a", "Zentro lite echo 25"), ("b", "Zentro Echo 25")], "listing_key string, product_title string")
+    got = {r["listing_key"]: (r["sku"], r["method"], r["ambiguous"]) for r in matching.resolve_matches(listings, products).collect()}
+    assert got == {"a": ("ZT-2LFM00", "title", True), "b": ("ZT-9AAAAA", "title", False)}
+
+
 def test_pages_reach_the_parser_in_small_batches(spark):
     df = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "<p>made up</p>")], "page_id bigint, fetched_at timestamp, html string")
     plan = pages.extract_html_listings(df)._jdf.queryExecution().executedPlan().toString()
