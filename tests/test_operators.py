@@ -283,6 +283,22 @@ def test_products_of_one_model_are_compared_once(spark):
     assert got == {"a": ("ZT-2LFM00", "title", True), "b": ("ZT-9AAAAA", "title", False)}
 
 
+def test_title_blocks_need_a_number_and_a_word(spark):
+    names = ["25", "Echo 25", "One Two Three 4", "Red Blue Green Pink", "1 2 3 Go"]
+    products = _products(spark, [(f"S-{i}", "Zentro", name) for i, name in enumerate(names)])
+    blocks = matching._title_blocks(matching.catalogue_dimension(products), 0.75).collect()
+    keys = {}
+    for r in blocks:
+        keys.setdefault(r["sku"], []).append((r["digit_key"], r["block_key"]))
+    assert keys == {
+        "S-0": [("25", "")],
+        "S-1": [("25", "echo")],
+        "S-2": [("4", "one"), ("4", "three")],
+        "S-3": [("", "blue"), ("", "green")],
+        "S-4": [("1", "")],
+    }
+
+
 def test_pages_reach_the_parser_in_small_batches(spark):
     df = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "<p>made up</p>")], "page_id bigint, fetched_at timestamp, html string")
     plan = pages.extract_html_listings(df)._jdf.queryExecution().executedPlan().toString()
