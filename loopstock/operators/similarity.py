@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopstock.functions import text
+from loopstock.session import cache_for_reuse
 
 
 def minhash_signature(tokens: F.Column, n_hashes: int) -> F.Column:
@@ -47,35 +48,41 @@ def near_duplicate_sets(
     one row per set and band, so no pair of sets is ever enumerated.
     """
     n_hashes = bands * rows_per_band
-    signed = sets.select("set_key", "n", minhash_signature(F.col("tokens"), n_hashes).alias("sig"))
+    signed = cache_for_reuse(sets.select("set_key", "n", minhash_signature(F.col("tokens"), n_hashes).alias("sig")))
+    # Signatures are long, so they stay out of the buckets and join only the sets that have a leader to compare.
     buckets = signed.select(
         "set_key",
         "n",
-        "sig",
-        F.posexplode(
+        F.explode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(b, F.slice("sig", b * rows_per_band + 1, rows_per_band)),
+                lambda b: F.struct(b.alias("band"), F.xxhash64(b, F.slice("sig", b * rows_per_band + 1, rows_per_band)).alias("bucket")),
             )
-        ).alias("band", "bucket"),
-    )
+        ).alias("b"),
+    ).select("set_key", "n", "b.*")
     leaders = buckets.groupBy("band", "bucket").agg(
-        F.min_by(
-            F.struct(F.col("set_key").alias("leader"), F.col("n").alias("leader_n"), F.col("sig").alias("leader_sig")),
-            F.struct((-F.col("n")).alias("neg_n"), F.col("set_key")),
-        ).alias("l")
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("set_key").alias("leader"))).alias("l")
     )
-    offers = buckets.join(leaders, ["band", "bucket"]).select("set_key", "sig", "l.*")
+    offers = buckets.join(leaders, ["band", "bucket"]).select("set_key", "l.leader", (-F.col("l.neg_n")).alias("leader_n")).distinct()
     same = F.aggregate(
         F.zip_with("sig", "leader_sig", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda acc, x: acc + x
     ) / F.lit(float(n_hashes))
-    scored = offers.withColumn("similarity", same).filter(F.col("similarity") >= threshold)
+    itself = F.col("leader") == F.col("set_key")
+    compared = (
+        offers.filter(~itself)
+        .join(signed.select("set_key", "sig"), "set_key")
+        .join(signed.select(F.col("set_key").alias("leader"), F.col("sig").alias("leader_sig")), "leader")
+        .select("set_key", "leader", "leader_n", same.alias("similarity"))
+    )
+    scored = compared.unionByName(offers.filter(itself).withColumn("similarity", F.lit(1.0))).filter(F.col("similarity") >= threshold)
     choice = scored.groupBy("set_key").agg(
         F.min_by(
             F.struct("leader", "similarity"),
             F.struct((-F.col("leader_n")).alias("neg_n"), (-F.col("similarity")).alias("neg_sim"), F.col("leader")),
         ).alias("c")
     ).select("set_key", F.col("c.leader").alias("leader"), F.col("c.similarity").alias("similarity"))
+    # Read twice below, and again by callers that use the groups twice.
+    choice = cache_for_reuse(choice)
     hop = choice.select(F.col("set_key").alias("leader"), F.col("leader").alias("final"))
     return (
         sets.select("set_key")
