@@ -331,27 +331,23 @@ def open_segments(entry: DataFrame, labels: DataFrame) -> DataFrame:
     return entry.join(mixed.filter("low < high and any").select("key"), "key")
 
 
-def guide_links(entry: DataFrame, sizes: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
-    """``a, b``: links of nodes with the guides of their segments.
+def near_guides(entry: DataFrame, turn: int) -> DataFrame:
+    """``a, b``: nodes with those guides of their segments that they may link with.
 
     Every segment names one of its nodes by hash, so a node meets about as many
-    guides as it has segments, however many other nodes are in them.
+    guides as it has segments, however many other nodes are in them.  ``entry``
+    has each node's size and sketch, so most that share no more than a common
+    passage are told apart where they meet and make no pair.
     """
     by_chance = F.xxhash64("key", "node", F.lit(turn))
-    guides = entry.groupBy("key").agg(F.max(F.struct(by_chance.alias("rank"), "node", "label")).alias("guide"))
-    met = (
-        entry.join(guides, "key")
-        .filter(F.col("label") != F.col("guide.label"))
+    guides = entry.groupBy("key").agg(F.max(F.struct(by_chance.alias("rank"), "node", "label", "size", "sketch")).alias("guide"))
+    return (
+        entry.alias("x")
+        .join(guides, "key")
+        .filter((F.col("label") != F.col("guide.label")) & may_link("x", "guide"))
         .select(F.col("node").alias("a"), F.col("guide.node").alias("b"))
         .distinct()
     )
-    near = (
-        met.join(sizes.alias("x"), F.col("a") == F.col("x.node"))
-        .join(sizes.alias("y"), F.col("b") == F.col("y.node"))
-        .filter(may_link("x", "y"))
-        .select("a", "b")
-    )
-    return materialize(confirm(near, sets), "guide-links")
 
 
 def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -413,7 +409,8 @@ def find_links(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
     links = first
     entry = materialize(open_segments(kept, connected(links)), "open-segments")
     for turn in range(GUIDED_TURNS):
-        links = links.unionByName(guide_links(entry, sizes, sets, turn))
+        near = near_guides(entry.join(sizes, "node"), turn)
+        links = links.unionByName(materialize(confirm(near, sets), "guide-links"))
         entry = materialize(open_segments(entry.drop("label"), connected(links)), "open-segments")
     entry = entry.join(sizes, "node")
     rest = (

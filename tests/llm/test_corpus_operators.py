@@ -95,6 +95,15 @@ def test_similar_groups(docs, texts, nothing):
     assert similar_sets.group_similar(nothing).count() == 0
 
 
+def test_sets_that_only_share_a_segment_are_not_paired(spark):
+    # Of four sets with a common segment only the last two are much alike.
+    sketches = [[0] * 16, [-1] * 16, [0x0F0F] * 16, [0x0F0F] * 15 + [0x0F0E]]
+    rows = [(1, i, i, True, 50, sketch) for i, sketch in enumerate(sketches)]
+    entry = spark.createDataFrame(rows, "key bigint, node bigint, label bigint, kept boolean, size bigint, sketch array<bigint>")
+    pairs = {(r.a, r.b) for turn in range(6) for r in similar_sets.near_guides(entry, turn).collect()}
+    assert pairs and pairs <= {(2, 3), (3, 2)}
+
+
 @pytest.mark.parametrize("block", [similar_sets.BLOCK_ELEMENTS, 2500])
 def test_every_link_counts(spark, monkeypatch, block):
     monkeypatch.setattr(similar_sets, "BLOCK_ELEMENTS", block)
