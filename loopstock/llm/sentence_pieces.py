@@ -50,15 +50,13 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
 
 
-def sort_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Start positions of the suffixes of ``codes``, sorted by their first ``depth`` characters or more."""
-    rank, known = np.unique(codes, return_inverse=True)[1].astype(np.int64) + 1, 1
-    while known < depth:
-        after = np.zeros_like(rank)
-        after[:-known] = rank[known:]
-        rank = np.unique(rank * (len(codes) + 2) + after, return_inverse=True)[1].astype(np.int64) + 1
-        known *= 2
-    return np.argsort(rank)
+def packed(symbols: np.ndarray, bits: int, count: int) -> np.ndarray:
+    """For every position ``count`` symbols from there in one number; nothing follows the last column."""
+    padded = np.concatenate([symbols, np.zeros((*symbols.shape[:-1], count), np.int64)], axis=-1)
+    key = np.zeros(symbols.shape, np.int64)
+    for k in range(count):
+        key = (key << bits) | padded[..., k : k + symbols.shape[-1]]
+    return key
 
 
 class PieceEncoder:
@@ -85,29 +83,43 @@ class PieceEncoder:
         self.cache = UnitCache(self.encode_units, KEPT_WORDS)
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and id of every occurrence of a piece in ``codes``, sorted by start."""
-        order = sort_suffixes(codes, int(self.length.max()))
-        padded = np.concatenate([codes, np.full(self.length.max(), -1)])
-        low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(codes))
-        for depth in range(self.length.max()):
-            live = np.flatnonzero((self.length > depth) & (low < high))
-            want = self.codes[live, depth]
-            for edge, bound in ((low, 0), (high, 1)):
-                a, b = low[live].copy(), high[live].copy()
-                while (a < b).any():
-                    middle = (a + b) // 2
-                    right = (padded[order[np.minimum(middle, len(order) - 1)] + depth] < want + bound) & (a < b)
-                    a, b = np.where(right, middle + 1, a), np.where(right, b, np.minimum(b, middle))
-                if bound:
-                    high[live] = a
-                else:
-                    first = a
-            low[live] = first
-        count = np.maximum(high - low, 0)
-        piece = np.repeat(np.arange(len(self.ids)), count)
+        """Start, length and id of every occurrence of a piece in ``codes``.
+
+        Suffixes are ranked by as many characters as fit in a number, then by
+        ever more of them.  The suffixes that start with a piece follow each
+        other, so its ranks have a lower and an upper bound.
+        """
+        used = np.zeros(0x110000, bool)
+        used[codes] = True
+        used[0] = False
+        number, longest = np.cumsum(used), self.codes.shape[1]
+        known = np.flatnonzero((used[self.codes] | (self.codes == 0)).all(axis=1))
+        length = self.length[known]
+        bits = max(int(number[-1]).bit_length(), 1)
+        width = min(62 // bits, longest)
+        values, part = np.unique(packed(number[codes], bits, width), return_inverse=True)
+        parts = packed(number[self.codes[known]], bits, width)
+
+        def bounds(at: int) -> tuple[np.ndarray, np.ndarray]:
+            """Ranks of the suffixes that go on like each piece does from its character ``at``."""
+            span = np.int64(1) << (bits * np.clip(width - (length - at), 0, width))
+            return np.searchsorted(values, parts[:, at]), np.searchsorted(values, parts[:, at] + span)
+
+        rank, (low, high) = part, bounds(0)
+        for at in range(width, longest, width):
+            # Rank 0 stands for the end, after which nothing follows.
+            after, base = np.zeros_like(part), len(values) + 1
+            after[:-at] = part[at:] + 1
+            joined, rank = np.unique(rank * base + after, return_inverse=True)
+            more, (first, last) = length > at, bounds(min(at, longest - 1))
+            first, last = np.where(more, low * base + first + 1, low * base), np.where(more & (low < high), low * base + last + 1, high * base)
+            low, high = np.searchsorted(joined, first), np.searchsorted(joined, last)
+        order = np.argsort(rank)
+        begin = np.concatenate(([0], np.cumsum(np.bincount(rank))))
+        low, count = begin[low], np.maximum(begin[high] - begin[low], 0)
+        piece = known[np.repeat(np.arange(len(known)), count)]
         start = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-        by_start = np.argsort(start)
-        return start[by_start], self.length[piece[by_start]], self.ids[piece[by_start]]
+        return start, self.length[piece], self.ids[piece]
 
     def relax_long(self, unit: str, pieces: np.ndarray) -> list[int]:
         """Ids of one word; ``pieces[start, length]`` is the piece there or -1."""
@@ -182,12 +194,11 @@ class PieceEncoder:
     def encode_units(self, units: list[str]) -> list[bytes]:
         out = []
         for some in in_batches(units, len, SLICE_CHARS):
-            some = [unit.replace(" ", SPACE) for unit in some]
-            codes = code_points("\0".join(some) + "\0")
+            codes = code_points("\0".join(some).replace(" ", SPACE) + "\0")
             start, length, piece = self.occurrences(codes)
             pieces = np.full((len(codes), int(self.length.max()) + 1), -1, np.int32)
             pieces[start, length] = piece
-            sizes = np.array([len(unit) for unit in some])
+            sizes = np.array(list(map(len, some)))
             last = np.cumsum(sizes + 1) - 1
             first = last - sizes
             short = sizes <= LONG_WORD
@@ -198,14 +209,16 @@ class PieceEncoder:
             unknown = np.concatenate(([0], np.cumsum(ids < 0)))
             whole = short & (unknown[bounds[:, 1]] == unknown[bounds[:, 0]])
             raw = ids.astype("<i4").tobytes()
-            for unit, a, (i, j), fits, easy in zip(some, first.tolist(), (bounds * 4).tolist(), short.tolist(), whole.tolist()):
-                if easy:
-                    out.append(raw[i:j])
-                elif fits:
-                    parts = [self.piece_or_bytes(int(ids[k]), unit[starts[k] - a]) for k in range(i // 4, j // 4)]
-                    out.append(np.array([x for part in parts for x in part], "<i4").tobytes())
+            found = [raw[i:j] for i, j in (bounds * 4).tolist()]
+            for k in np.flatnonzero(~whole).tolist():
+                unit, a = some[k].replace(" ", SPACE), first[k]
+                if short[k]:
+                    parts = [self.piece_or_bytes(int(ids[i]), unit[starts[i] - a]) for i in range(*bounds[k])]
+                    ids_of_unit = [x for part in parts for x in part]
                 else:
-                    out.append(np.array(self.relax_long(unit, pieces[a : a + len(unit)]), "<i4").tobytes())
+                    ids_of_unit = self.relax_long(unit, pieces[a : a + len(unit)])
+                found[k] = np.array(ids_of_unit, "<i4").tobytes()
+            out += found
         return out
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:

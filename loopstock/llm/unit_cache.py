@@ -11,7 +11,7 @@ import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
 
-#: Distinct units kept before the cache starts anew; bounds a worker's memory.
+#: Distinct units kept before the cache drops those that the latest texts lack; bounds a worker's memory.
 MAX_UNITS = 1_000_000
 
 #: Characters of text whose new units are encoded together.
@@ -42,11 +42,10 @@ class UnitCache:
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its units in order."""
-        new = set().union(*texts).difference(self.ids)
+        units = set().union(*texts)
+        new = list(units.difference(self.ids))
         if len(self.ids) + len(new) > self.most:
-            self.ids.clear()
-            new = set().union(*texts)
-        new = list(new)
+            self.ids = {unit: self.ids[unit] for unit in units.intersection(self.ids)}
         self.ids.update(zip(new, self.encode_units(new), strict=True))
         find = self.ids.__getitem__
         return [b"".join(map(find, units)) for units in texts]

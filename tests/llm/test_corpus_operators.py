@@ -27,6 +27,7 @@ from loopstock.llm import (
     token_files,
     warc,
 )
+from loopstock.llm.unit_cache import UnitCache
 
 SCHEMA = "doc_id bigint, text string, kept string, n_chars int"
 
@@ -232,6 +233,14 @@ def test_sentence_pieces(docs, texts):
         assert row.token_ids == reference.encode(text) and row.text == text
 
 
+def test_full_cache_keeps_the_units_in_use():
+    seen = []
+    cache = UnitCache(lambda units: [seen.append(unit) or unit.encode() for unit in units], most=3)
+    assert cache.encode([["a", "b", "a"]]) == [b"aba"]
+    assert cache.encode([["a", "c", "d"]]) == [b"acd"] and cache.encode([["b"], []]) == [b"b", b""]
+    assert collections.Counter(seen) == {"a": 1, "b": 2, "c": 1, "d": 1}
+
+
 def test_token_counts(docs, texts):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
