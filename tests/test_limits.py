@@ -16,7 +16,7 @@ def test_tree_bins_follow_the_categories(spark):
 def test_zero_weights_give_no_score(spark):
     from pyspark.sql import functions as F
 
-    score, _ = lifecycle._weighted_score({"a": F.lit(0.5)}, {"a": 0.0})
+    score, _ = lifecycle.weighted_score({"a": F.lit(0.5)}, {"a": 0.0})
     assert spark.range(1).select(score.alias("s")).first()["s"] is None
 
 
