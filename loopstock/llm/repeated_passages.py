@@ -146,7 +146,8 @@ def list_runs(docs: DataFrame, length: int) -> DataFrame:
 
     def runs(batches):
         for b in batches:
-            rows = zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2).to_pylist())
+            # Texts are taken one by one, so a worker never holds a whole Arrow batch twice.
+            rows = zip(b.column(0).to_pylist(), b.column(1).to_pylist(), (text.as_py() for text in b.column(2)))
             for some in in_batches(rows, lambda row: len(row[2] or b""), BATCH_BYTES):
                 found = find_runs([text or b"" for _, _, text in some], length)
                 if found:
@@ -158,12 +159,19 @@ def list_runs(docs: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(runs, RUN.format(id=dict(docs.dtypes)["doc_id"]))
 
 
+def texts_with(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that can hold ``wanted`` runs, so that the others are not shuffled."""
+    document = F.xxhash64("doc_id", "text_key")
+    return with_possible(texts, document, wanted, document).filter("_possible").drop("_possible")
+
+
 def cut_runs(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``wanted`` runs with their bytes, one row each."""
     per_doc = wanted.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_list(F.struct("anchor", "digest", "start", "n")).alias("runs")
     )
     texts = docs.select("doc_id", text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
+    texts = texts_with(texts, wanted)
     held = texts.join(per_doc, texts["doc_id"].eqNullSafe(per_doc["_id"]) & (texts["text_key"] == per_doc["_key"]))
     return held.select("doc_id", "text_key", "text", F.explode("runs").alias("run")).select(
         "doc_id",

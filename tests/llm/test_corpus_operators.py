@@ -152,6 +152,12 @@ def test_common_phrase_is_split_over_tasks(spark, monkeypatch, keep_first):
     assert max(held) < 100
 
 
+def test_texts_without_wanted_runs_are_left_out(spark):
+    texts = spark.range(50).selectExpr("id AS doc_id", "id * 7 AS text_key", "'x' AS text")
+    wanted = texts.filter("doc_id IN (3, 8)").drop("text")
+    assert {r.doc_id for r in repeated_passages.texts_with(texts, wanted).collect()} == {3, 8}
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_passages(docs, texts, nothing, keep_first):
     data = [(t or "").encode() for t in texts]
