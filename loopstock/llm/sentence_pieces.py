@@ -38,7 +38,7 @@ UNIT = "\n| *[^ \n]+| +"
 SLICE_CHARS = 300_000
 
 #: Characters of text encoded together, and distinct words kept for later texts; both bound a worker's memory.
-TEXT_CHARS, KEPT_WORDS = 3_000_000, 300_000
+TEXT_CHARS, KEPT_WORDS = 2_000_000, 300_000
 
 #: Longer words are relaxed one by one with a heap, shorter ones side by side.
 LONG_WORD = 60
@@ -239,7 +239,8 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
 
     def encode(batches):
         for b in batches:
-            rows = zip(b.column(0).to_pylist(), b.column(1).to_pylist())
+            # Texts are taken one by one, so a worker never holds a whole Arrow batch twice.
+            rows = zip(b.column(0).to_pylist(), (value.as_py() for value in b.column(1)))
             for some in in_batches(rows, lambda row: len(row[1] or ""), TEXT_CHARS):
                 ids = encoder(model).encode([value for _, value in some])
                 offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)

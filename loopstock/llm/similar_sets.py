@@ -50,7 +50,7 @@ from loopstock.operators.graphs import connected_components
 from loopstock.session import materialize
 
 WORDS = 5
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 
 #: Size bands grow by this factor.
 BAND = 1.6
@@ -158,7 +158,8 @@ def over_sets(docs: DataFrame, make, schema: str) -> DataFrame:
 
     def run(batches):
         for b in batches:
-            rows = zip(range(b.num_rows), b.column(2).to_pylist())
+            # Texts are taken one by one, so a worker never holds a whole Arrow batch twice.
+            rows = enumerate(text.as_py() for text in b.column(2))
             for some in in_batches(rows, lambda row: len(row[1] or b""), BATCH_BYTES):
                 owner, value = shingle_sets([text or b"" for _, text in some])
                 digest, size = set_digests(owner, value, len(some))
