@@ -43,7 +43,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, token_ids`` with the public vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return sentence_pieces.encode_texts(docs, file.read())
+        # Written here, where workers get little text at a time.
+        return materialize(sentence_pieces.encode_texts(docs, file.read()), "token-ids")
 
 
 STAGES = [

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from loopstock.operators import lifecycle, models, reliability
+from loopstock.session import materialize
 from loopstock.sources import pages, responses
 
 
@@ -78,3 +81,18 @@ def test_listings_inside_listings_and_implied_ends():
         {"price": "7", "seller": "eve"},
         {"price": "9"},
     ]
+
+
+def test_python_steps_get_few_megabytes_at_once(spark):
+    from pyspark.sql import functions as F
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    rows = spark.range(0, 30, numPartitions=1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    found = [r["bytes"] for r in materialize(rows.mapInArrow(sizes, "bytes bigint"), "batch-sizes").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 8_000_000
+    assert spark.conf.get(name) == before
