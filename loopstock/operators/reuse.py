@@ -8,7 +8,7 @@ the one half the line further on.  No product fills more than half the line, so
 both are of different products.  Where two claims meet, two units meet
 elsewhere, and exchanging partners between the two pairs is always possible.
 Every step is a running total or an equality join; claims and listings are never
-paired to try them out.
+paired to try them out.  Tables that several steps read are worked out once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loopstock.session import materialize
+
 #: Numbering splits each group into so many parts, so a hot group is sorted by several tasks.
 PARTS = 64
 
@@ -82,6 +84,8 @@ def match_reusable_components(claims: DataFrame, listings: DataFrame, parts: Dat
     every claim with ``donor_listing_key`` and ``donor_sku``, null when it goes
     unserved.
     """
+    claims = materialize(claims.select("claim_id", "sku", "component_id"), "open-claims")
+    listings = materialize(listings.select("listing_key", "sku"), "broken-units")
     offered = parts.filter(F.col("quantity") > 0).groupBy("sku", "component_id").agg(F.sum("quantity").alias("quantity"))
     numbered = number_within(listings, ["sku"], "listing_key", "listing_no")
     supply = listings.groupBy("sku").agg(F.count(F.lit(1)).alias("n")).join(offered, "sku").select(
@@ -91,6 +95,7 @@ def match_reusable_components(claims: DataFrame, listings: DataFrame, parts: Dat
     wanted = supply.join(demand.select("component_id").distinct(), "component_id", "left_semi")
     totals = demand.join(wanted, ["component_id", "sku"], "full").fillna(0, ["claims", "units", "quantity"])
     line = shares(totals).join(totals.select("component_id", "sku", "quantity"), ["component_id", "sku"]).filter(F.col("matched") > 0)
+    line = materialize(line, "component-lines")
 
     asking = (
         number_within(claims, ["component_id", "sku"], "claim_id", "no")
@@ -112,6 +117,7 @@ def match_reusable_components(claims: DataFrame, listings: DataFrame, parts: Dat
         .groupBy("component_id", F.pmod("place", "matched").alias("slot"))
         .agg(F.min(member).alias("a"), F.max(member).alias("b"))
     )
+    pairs = materialize(pairs, "paired-places")
     a_asks, b_asks = F.col("a.claim_id").isNotNull(), F.col("b.claim_id").isNotNull()
     mixed = pairs.filter(a_asks != b_asks).select(
         F.coalesce("a.claim_id", "b.claim_id").alias("claim_id"),
@@ -134,4 +140,4 @@ def match_reusable_components(claims: DataFrame, listings: DataFrame, parts: Dat
             )
         ).alias("s")
     ).select("s.*")
-    return claims.select("claim_id", "sku", "component_id").join(mixed.unionByName(exchanged), "claim_id", "left")
+    return claims.join(mixed.unionByName(exchanged), "claim_id", "left")

@@ -91,3 +91,20 @@ def test_component_matching_is_maximal(spark):
     for component in {c[2] for c in claims}:
         own = [c for c in claims if c[2] == component]
         assert by_component[component] == most_served(own, [u for u in offered.elements() if u[2] == component]), component
+
+
+def test_reuse_matching_works_its_inputs_out_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    claims = spark.createDataFrame([(1, "A", "c"), (2, "B", "c"), (3, "A", "c")], "claim_id bigint, sku string, component_id string")
+    listings = spark.createDataFrame([("x", "A"), ("y", "B")], "listing_key string, sku string")
+    parts = spark.createDataFrame([("A", "c", 1), ("B", "c", 2)], "sku string, component_id string, quantity int")
+    claims, listings = (df.mapInArrow(counted, df.schema) for df in (claims, listings))
+    found = reuse.match_reusable_components(claims, listings, parts).filter("donor_sku IS NOT NULL").collect()
+    assert len(found) == 3 and all(r["sku"] != r["donor_sku"] for r in found)
+    assert rows.value == 5
