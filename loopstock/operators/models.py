@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopstock.functions.stats import exact_median
+from loopstock.session import cache_for_reuse
 
 
 def split_by_key(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
@@ -245,6 +246,8 @@ def infer_missing_condition(
     examples = split_by_key(
         rows.select("listing_key", "sku", "condition_grade", "brand", "category", *[c.alias(n) for n, c in numbers.items()]), "sku", seed=seed
     ).withColumns({"split": F.when(grade > 0, F.col("split")).otherwise("predict"), "label": (grade - 1).cast("double")})
+    # Every step of the training reads the examples.
+    examples = cache_for_reuse(examples)
     train = examples.filter(F.col("split") == "train")
     columns = ["listing_key", "sku", "split", "condition_grade"]
     if train.isEmpty():

@@ -96,3 +96,24 @@ def test_python_steps_get_few_megabytes_at_once(spark):
     found = [r["bytes"] for r in materialize(rows.mapInArrow(sizes, "bytes bigint"), "batch-sizes").collect()]
     assert sum(found) > 30_000_000 and max(found) < 8_000_000
     assert spark.conf.get(name) == before
+
+
+def test_models_work_their_examples_out_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    day = dt.datetime(2025, 6, 1)
+    products = spark.createDataFrame(
+        [(f"S{n}", f"b{n % 3}", "phone", f"m{n}", 100.0 + n, 5, dt.date(2024, 1, 1)) for n in range(30)],
+        "sku string, brand string, category string, model string, list_price double, units_sold bigint, launched_on date",
+    )
+    listings = [(f"l{n}", f"S{n % 30}", 40.0 + n % 50, ["new", "used", "unknown"][n % 3], day) for n in range(90)]
+    priced = spark.createDataFrame(listings, "listing_key string, sku string, price_amount double, condition_grade string, scraped_at timestamp_ntz")
+    valid = priced.select("listing_key", "price_amount", "scraped_at")
+    seen = valid.mapInArrow(counted, valid.schema)
+    assert models.infer_missing_condition(priced, seen, products, trees=2, depth=2).count() == 90
+    assert rows.value == 90
