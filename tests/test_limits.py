@@ -117,3 +117,5 @@ def test_models_work_their_examples_out_once(spark):
     seen = valid.mapInArrow(counted, valid.schema)
     assert models.infer_missing_condition(priced, seen, products, trees=2, depth=2).count() == 90
     assert rows.value == 90
+    assert models.resale_price_model(priced.mapInArrow(counted, priced.schema), products, max_iter=1).count() == 90
+    assert rows.value == 180
