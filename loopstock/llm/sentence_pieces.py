@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding over a suffix array of the new words.
 
 The distinct words of a batch are joined into one string, whose suffixes are
-sorted by as many characters as the longest piece has.  A binary search per
-piece then gives the range of suffixes that start with it, which is every place
-it occurs.  Those occurrences, sorted by position, are the edges of a graph
-over each word, and relaxing it gives the word's pieces.
+sorted by as many characters as fit in a number.  A binary search per piece
+then gives the range of suffixes that start with it, and longer pieces are
+compared with what follows there.  That is every place a piece occurs.  These
+occurrences are the edges of a graph over each word, and relaxing it gives the
+word's pieces.
 
 The public model is a byte-pair model, whose ids are not those of the path
 with the highest total score.  So edges are relaxed in the model's own order:
@@ -13,7 +14,8 @@ of the edges that span two neighbouring symbols, the one with the best score
 become byte pieces.
 
 Spaces start the piece that follows and line feeds belong to no piece, so
-words are encoded on their own and kept for later texts.  Encoding puts one
+words are encoded on their own and kept for later texts.  To encode, texts and ids
+stay in Arrow columns and never become Python objects.  Encoding puts one
 space before a text and decoding takes it away.  Decoding gives back the text,
 except that the space mark itself (U+2581) comes back as a space.  Null and
 empty texts have no ids, and no ids decode to an empty text.
@@ -22,23 +24,23 @@ empty texts have no ids, and no ids decode to an empty text.
 from __future__ import annotations
 
 import heapq
-import re
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from loopstock.llm.unit_cache import UnitCache, in_batches, kept_by_worker
+from loopstock.llm.unit_cache import kept_by_worker
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-UNIT = "\n| *[^ \n]+| +"
 
 #: Characters whose suffixes are sorted together.
-SLICE_CHARS = 300_000
+SLICE_CHARS = 50_000
 
-#: Characters of text encoded together, and distinct words kept for later texts; both bound a worker's memory.
-TEXT_CHARS, KEPT_WORDS = 2_000_000, 300_000
+#: Bytes of text encoded together, and distinct words kept for later texts; both bound a worker's memory.
+TEXT_BYTES, KEPT_WORDS = 2_000_000, 400_000
 
 #: Longer words are relaxed one by one with a heap, shorter ones side by side.
 LONG_WORD = 60
@@ -47,7 +49,14 @@ NONE = np.iinfo(np.int64).max
 
 
 def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items whose sizes add up to about ``limit``."""
+    part = np.cumsum(sizes, dtype=np.int64) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    return zip(cuts, cuts[1:])
 
 
 def packed(symbols: np.ndarray, bits: int, count: int) -> np.ndarray:
@@ -59,6 +68,70 @@ def packed(symbols: np.ndarray, bits: int, count: int) -> np.ndarray:
     return key
 
 
+def joined(texts: pa.StringArray) -> tuple[np.ndarray, pa.Buffer]:
+    """Where each text starts and ends in the bytes of all texts, and those bytes; ``texts`` is no slice."""
+    _, bounds, data = texts.buffers()
+    return np.frombuffer(bounds, np.int32)[: len(texts) + 1], data or pa.py_buffer(b"")
+
+
+def words_of(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, each with the spaces before it, and where those of each text start and end.
+
+    Line feeds, and spaces that no word follows, count as words of their own.
+    """
+    marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+    bounds, data = joined(marked)
+    text = np.frombuffer(data, np.uint8)[: bounds[-1]]
+    space, line = text == ord(" "), text == ord("\n")
+    first = line | space
+    first[1:] &= line[1:] | ~space[:-1]
+    first[1:] |= line[:-1]
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.append(np.flatnonzero(first), len(text)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return words, np.searchsorted(starts, bounds)
+
+
+class KnownWords:
+    """Ids of the distinct words met so far; when they are too many, the half met in most calls stays.
+
+    ``encode_words`` gives the ids of each new word; it gets words of like length together.
+    """
+
+    def __init__(self, encode_words: Callable[[pa.StringArray], pa.ListArray], most: int):
+        self.encode_words, self.most = encode_words, most
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self.calls = np.zeros(0, np.int32)
+
+    def encode(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each of ``words``, which may repeat."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        at = np.full(len(distinct), -1, np.int32)
+        found = pc.index_in(self.words, distinct).fill_null(-1).to_numpy(zero_copy_only=False)
+        old = np.flatnonzero(found >= 0)
+        at[found[old]] = old
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            new = new[np.argsort(pc.binary_length(distinct).to_numpy()[new], kind="stable")]
+            at[new] = len(self.words) + np.arange(len(new))
+            fresh = distinct.take(pa.array(new))
+            self.words = pa.concat_arrays([self.words, fresh])
+            self.ids = pa.concat_arrays([self.ids, self.encode_words(fresh)])
+            self.calls = np.append(self.calls, np.zeros(len(new), np.int32))
+        self.calls[at] += 1
+        out = self.ids.take(pa.array(at[coded.indices.to_numpy()]))
+        if len(self.words) > self.most:
+            keep = np.sort(np.argsort(self.calls, kind="stable")[-(self.most // 2) :])
+            self.words, self.ids, self.calls = self.words.take(pa.array(keep)), self.ids.take(pa.array(keep)), self.calls[keep]
+        return out
+
+
+def lists_of(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Consecutive ``values`` as lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(values, pa.int32()))
+
+
 class PieceEncoder:
     """Encodes and decodes with the pieces of a SentencePiece model, given as its serialized bytes."""
 
@@ -68,62 +141,66 @@ class PieceEncoder:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         special = {i for i in ids if processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)}
-        self.bytes = {int(processor.id_to_piece(i)[3:5], 16): i for i in ids if processor.is_byte(i)}
+        bytes_ids = {int(processor.id_to_piece(i)[3:5], 16): i for i in ids if processor.is_byte(i)}
         self.surface = [b"" if i in special else processor.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        for value, i in self.bytes.items():
-            self.surface[i] = bytes([value])
+        self.byte_ids = np.zeros(256, np.int32)
+        for value, i in bytes_ids.items():
+            self.surface[i], self.byte_ids[value] = bytes([value]), i
         self.ids = np.array([i for i in ids if i not in special and not processor.is_byte(i)])
         pieces = [processor.id_to_piece(i) for i in self.ids.tolist()]
         self.score = [processor.get_score(i) for i in ids]
         self.rank = np.unique(-np.array(self.score), return_inverse=True)[1].astype(np.int64)
         self.length = np.array([len(p) for p in pieces])
-        self.codes = np.zeros((len(pieces), self.length.max()), np.int64)
+        self.codes = np.zeros((len(pieces), self.length.max()), np.int32)
         for row, piece in zip(self.codes, pieces):
             row[: len(piece)] = code_points(piece)
-        self.cache = UnitCache(self.encode_units, KEPT_WORDS)
+        # Characters of pieces get numbers from 1 as texts bring them; all others stay 0.
+        self.number, self.unseen = np.zeros(0x110000, np.int32), np.zeros(0x110000, bool)
+        self.unseen[self.codes] = True
+        self.unseen[0] = False
+        self.number_characters(code_points(SPACE))
+        self.known = KnownWords(self.encode_words, KEPT_WORDS)
+
+    def number_characters(self, new: np.ndarray) -> None:
+        """Number more characters, and order the pieces that have no others."""
+        self.unseen[new] = False
+        self.number[new] = self.number.max() + 1 + np.arange(len(new))
+        longest = self.codes.shape[1]
+        self.bits = int(self.number.max()).bit_length()
+        self.width = min(62 // self.bits, longest)
+        known = np.flatnonzero(~self.unseen[self.codes].any(axis=1))
+        symbols = self.number[self.codes[known]]
+        parts = [packed(symbols[:, at : at + self.width], self.bits, self.width)[:, 0] for at in range(0, longest, self.width)]
+        order = np.argsort(parts[0], kind="stable")
+        self.known_ids, self.known_length = self.ids[known[order]].astype(np.int32), self.length[known[order]]
+        #: For each stretch of ``width`` characters of a piece, the numbers from ``low`` to below ``high`` begin with it.
+        self.stretches = []
+        for k, part in enumerate(parts):
+            free = np.clip(self.width * (k + 1) - self.known_length, 0, self.width)
+            self.stretches.append((part[order], part[order] + (np.int64(1) << (self.bits * free))))
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and id of every occurrence of a piece in ``codes``.
-
-        Suffixes are ranked by as many characters as fit in a number, then by
-        ever more of them.  The suffixes that start with a piece follow each
-        other, so its ranks have a lower and an upper bound.
-        """
-        used = np.zeros(0x110000, bool)
-        used[codes] = True
-        used[0] = False
-        number, longest = np.cumsum(used), self.codes.shape[1]
-        known = np.flatnonzero((used[self.codes] | (self.codes == 0)).all(axis=1))
-        length = self.length[known]
-        bits = max(int(number[-1]).bit_length(), 1)
-        width = min(62 // bits, longest)
-        values, part = np.unique(packed(number[codes], bits, width), return_inverse=True)
-        parts = packed(number[self.codes[known]], bits, width)
-
-        def bounds(at: int) -> tuple[np.ndarray, np.ndarray]:
-            """Ranks of the suffixes that go on like each piece does from its character ``at``."""
-            span = np.int64(1) << (bits * np.clip(width - (length - at), 0, width))
-            return np.searchsorted(values, parts[:, at]), np.searchsorted(values, parts[:, at] + span)
-
-        rank, (low, high) = part, bounds(0)
-        for at in range(width, longest, width):
-            # Rank 0 stands for the end, after which nothing follows.
-            after, base = np.zeros_like(part), len(values) + 1
-            after[:-at] = part[at:] + 1
-            joined, rank = np.unique(rank * base + after, return_inverse=True)
-            more, (first, last) = length > at, bounds(min(at, longest - 1))
-            first, last = np.where(more, low * base + first + 1, low * base), np.where(more & (low < high), low * base + last + 1, high * base)
-            low, high = np.searchsorted(joined, first), np.searchsorted(joined, last)
-        order = np.argsort(rank)
-        begin = np.concatenate(([0], np.cumsum(np.bincount(rank))))
-        low, count = begin[low], np.maximum(begin[high] - begin[low], 0)
-        piece = known[np.repeat(np.arange(len(known)), count)]
-        start = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-        return start, self.length[piece], self.ids[piece]
-
-    def relax_long(self, unit: str, pieces: np.ndarray) -> list[int]:
-        """Ids of one word; ``pieces[start, length]`` is the piece there or -1."""
-        n, longest = len(unit), pieces.shape[1] - 1
+        """Start, length and id of every occurrence of a piece in ``codes``."""
+        new = codes[self.unseen[codes]]
+        if len(new):
+            self.number_characters(np.unique(new))
+        keys = packed(self.number[codes], self.bits, self.width)
+        suffixes = np.argsort(keys)
+        low, high = (np.searchsorted(keys[suffixes], bound) for bound in self.stretches[0])
+        count = high - low
+        piece = np.repeat(np.arange(len(count), dtype=np.int32), count)
+        start = suffixes[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        keys = np.append(keys, np.zeros(self.codes.shape[1], np.int64))
+        for k, (low, high) in enumerate(self.stretches[1:], 1):
+            longer = np.flatnonzero(self.known_length[piece] > k * self.width)
+            after, p = keys[start[longer] + k * self.width], piece[longer]
+            other = longer[(after < low[p]) | (after >= high[p])]
+            piece, start = np.delete(piece, other), np.delete(start, other)
+        return start, self.known_length[piece], self.known_ids[piece]
+
+    def relax_long(self, pieces: np.ndarray) -> np.ndarray:
+        """Where the symbols of one word end, or 0; ``pieces[start, length]`` is the piece there or -1."""
+        n, longest = len(pieces), pieces.shape[1] - 1
         end, before = list(range(1, n + 1)), list(range(-1, n))
         waiting = []
 
@@ -139,20 +216,13 @@ class PieceEncoder:
             _, left, right, stop = heapq.heappop(waiting)
             if end[left] != right or end[right] != stop:
                 continue
-            end[left], end[right] = stop, -1
+            end[left], end[right] = stop, 0
             if stop < n:
                 before[stop] = left
                 offer(left, stop)
             if left:
                 offer(before[left], left)
-        ids, at = [], 0
-        while at < n:
-            ids += self.piece_or_bytes(int(pieces[at, end[at] - at]), unit[at])
-            at = end[at]
-        return ids
-
-    def piece_or_bytes(self, piece: int, character: str) -> list[int]:
-        return [piece] if piece >= 0 else [self.bytes[b] for b in character.encode("utf-8", "surrogatepass")]
+        return np.array(end)
 
     def relax(self, first: np.ndarray, last: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """Joins symbols in all words at once, one pair a word and round.
@@ -191,42 +261,49 @@ class PieceEncoder:
             waiting[before[left[more]]] = priority(before[left[more]], stop[more])
         return end
 
-    def encode_units(self, units: list[str]) -> list[bytes]:
-        out = []
-        for some in in_batches(units, len, SLICE_CHARS):
-            codes = code_points("\0".join(some).replace(" ", SPACE) + "\0")
-            start, length, piece = self.occurrences(codes)
-            pieces = np.full((len(codes), int(self.length.max()) + 1), -1, np.int32)
-            pieces[start, length] = piece
-            sizes = np.array(list(map(len, some)))
-            last = np.cumsum(sizes + 1) - 1
-            first = last - sizes
-            short = sizes <= LONG_WORD
-            end = self.relax(first[short], last[short], pieces)
-            starts = np.flatnonzero(end)
-            ids = pieces[starts, np.minimum(end[starts] - starts, pieces.shape[1] - 1)]
-            bounds = np.searchsorted(starts, np.stack([first, last], 1))
-            unknown = np.concatenate(([0], np.cumsum(ids < 0)))
-            whole = short & (unknown[bounds[:, 1]] == unknown[bounds[:, 0]])
-            raw = ids.astype("<i4").tobytes()
-            found = [raw[i:j] for i, j in (bounds * 4).tolist()]
-            for k in np.flatnonzero(~whole).tolist():
-                unit, a = some[k].replace(" ", SPACE), first[k]
-                if short[k]:
-                    parts = [self.piece_or_bytes(int(ids[i]), unit[starts[i] - a]) for i in range(*bounds[k])]
-                    ids_of_unit = [x for part in parts for x in part]
-                else:
-                    ids_of_unit = self.relax_long(unit, pieces[a : a + len(unit)])
-                found[k] = np.array(ids_of_unit, "<i4").tobytes()
-            out += found
-        return out
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        found = self.cache.encode([re.findall(UNIT, " " + text) if text else [] for text in texts])
-        return [np.frombuffer(ids, "<i4") for ids in found]
-
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join([self.surface[i] for i in ids]).decode("utf-8", "replace")
+    def encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each word."""
+        sizes = pc.utf8_length(words).to_numpy()
+        return pa.concat_arrays([self.encode_slice(words[i:j], sizes[i:j]) for i, j in ranges(sizes, SLICE_CHARS)])
+
+    def encode_slice(self, words: pa.StringArray, sizes: np.ndarray) -> pa.ListArray:
+        bounds, data = joined(pc.binary_join_element_wise(words, "", "\0"))
+        codes = code_points(data[: bounds[-1]].to_pybytes().decode())
+        start, length, piece = self.occurrences(np.where(codes == ord(" "), ord(SPACE), codes))
+        pieces = np.full((len(codes), self.codes.shape[1] + 1), -1, np.int32)
+        pieces[start, length] = piece
+        last = np.cumsum(sizes + 1) - 1
+        first = last - sizes
+        short = sizes <= LONG_WORD
+        end = self.relax(first[short], last[short], pieces)
+        for i, j in zip(first[~short].tolist(), last[~short].tolist()):
+            stops = self.relax_long(pieces[i:j])
+            end[i:j] = np.where(stops, stops + i, 0)
+        end[last] = 0
+        starts = np.flatnonzero(end)
+        ids = pieces[starts, np.minimum(end[starts] - starts, pieces.shape[1] - 1)]
+        count = np.diff(np.searchsorted(starts, np.append(first, len(codes))))
+        unknown = ids < 0
+        if unknown.any():
+            # Characters without a piece stand as their bytes.
+            character = codes[starts[unknown]]
+            n_bytes = np.ones(len(ids), np.int64)
+            n_bytes[unknown] = 1 + (character > 0x7F) + (character > 0x7FF) + (character > 0xFFFF)
+            count = np.diff(np.concatenate(([0], np.cumsum(n_bytes)))[np.concatenate(([0], np.cumsum(count)))])
+            text = character.astype("<u4").tobytes().decode("utf-32-le").encode()
+            ids, unknown = np.repeat(ids, n_bytes), np.repeat(unknown, n_bytes)
+            ids[unknown] = self.byte_ids[np.frombuffer(text, np.uint8)]
+        return lists_of(count, ids)
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each text; none for null."""
+        words, bounds = words_of(texts.fill_null(""))
+        ids = self.known.encode(words)
+        ends = np.concatenate(([0], np.cumsum(pc.list_value_length(ids).to_numpy())))
+        return lists_of(np.diff(ends[bounds]), ids.flatten())
+
+    def decode(self, ids: np.ndarray) -> str:
+        text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
 
 
@@ -234,18 +311,20 @@ def encoder(model: bytes) -> PieceEncoder:
     return kept_by_worker(f"sentence_pieces_{zlib.crc32(model)}", lambda: PieceEncoder(model))
 
 
+def parts_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch``, about ``TEXT_BYTES`` of its last column at a time."""
+    size = pc.binary_length(batch.column(batch.num_columns - 1)).fill_null(0).to_numpy(zero_copy_only=False)
+    for i, j in ranges(size, TEXT_BYTES):
+        yield batch.slice(i, j - i)
+
+
 def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, token_ids`` for every row of ``docs``."""
 
     def encode(batches):
-        for b in batches:
-            # Texts are taken one by one, so a worker never holds a whole Arrow batch twice.
-            rows = zip(b.column(0).to_pylist(), (value.as_py() for value in b.column(1)))
-            for some in in_batches(rows, lambda row: len(row[1] or ""), TEXT_CHARS):
-                ids = encoder(model).encode([value for _, value in some])
-                offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in some], b.column(0).type), lists], ["key", "token_ids"])
+        for batch in batches:
+            for b in parts_of(batch):
+                yield pa.RecordBatch.from_arrays([b.column(0), encoder(model).encode(b.column(1))], ["key", "token_ids"])
 
     found = docs.select(key, text).mapInArrow(encode, f"key {dict(docs.dtypes)[key]}, token_ids array<int>")
     return found.withColumnRenamed("key", key)
@@ -256,7 +335,9 @@ def decode_ids(encoded: DataFrame, model: bytes, key: str = "doc_id", ids: str =
 
     def decode(batches):
         for b in batches:
-            texts = [encoder(model).decode(value.as_py() or []) for value in b.column(1)]
+            lists = b.column(1).fill_null([])
+            bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+            texts = [encoder(model).decode(values[i:j]) for i, j in zip(bounds.tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())], ["key", "token_ids", "text"])
 
     found = encoded.select(key, ids).mapInArrow(decode, f"key {dict(encoded.dtypes)[key]}, token_ids array<int>, text string")

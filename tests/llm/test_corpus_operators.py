@@ -11,8 +11,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loopstock.llm import (
@@ -239,6 +241,49 @@ def test_sentence_pieces(docs, texts):
         assert row.token_ids == reference.encode(text) and row.text == text
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def test_pieces_of_unusual_characters_and_spaces(piece_model):
+    import sentencepiece
+
+    # Made up for the test.
+    texts = ["", " ", "\n", "a\0b \0", "\n\n  two  spaces \n end  ", "\u2581mark \u2581", "\U0001f600\U0001f680x \u0e01\u4e2d\u6587", "ab" * 90 + "\U0001f680 z", "\tq\r\n"]
+    known = sentence_pieces.PieceEncoder(piece_model)
+    expected = sentencepiece.SentencePieceProcessor(model_proto=piece_model).encode(texts)
+    assert known.encode(pa.array([None, *texts])[1:]).to_pylist() == expected
+    assert known.encode(pa.array([None, texts[4], None])).to_pylist() == [[], expected[4], []]
+    assert known.encode(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_encoding_new_words_takes_little_memory(piece_model):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("etaoinshr", k=rng.randint(3, 12))) for _ in range(1000)) for _ in range(100)]
+    known = sentence_pieces.PieceEncoder(piece_model)
+    tracemalloc.start()
+    try:
+        known.encode(pa.array(texts))
+        assert tracemalloc.get_traced_memory()[1] < 40 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+
+
+def test_frequent_words_stay_known():
+    seen = []
+
+    def lengths(words):
+        seen.extend(words.to_pylist())
+        return pa.array([[len(w)] for w in words.to_pylist()], pa.list_(pa.int32()))
+
+    known = sentence_pieces.KnownWords(lengths, most=4)
+    for words in (["the", "a"], ["the", "bcd", "the"], ["efgh"], ["ij", "kl"], ["the"]):
+        assert known.encode(pa.array(words)).to_pylist() == [[len(w)] for w in words]
+    assert seen.count("the") == 1 and len(known.words) <= 4
+
+
 def test_full_cache_keeps_the_units_in_use():
     seen = []
     cache = UnitCache(lambda units: [seen.append(unit) or unit.encode() for unit in units], most=3)
