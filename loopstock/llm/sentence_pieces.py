@@ -40,7 +40,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 SLICE_CHARS = 50_000
 
 #: Bytes of text encoded together, and distinct words kept for later texts; both bound a worker's memory.
-TEXT_BYTES, KEPT_WORDS = 2_000_000, 400_000
+TEXT_BYTES, KEPT_WORDS = 1_000_000, 400_000
 
 #: Longer words are relaxed one by one with a heap, shorter ones side by side.
 LONG_WORD = 60
@@ -325,6 +325,8 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
         for batch in batches:
             for b in parts_of(batch):
                 yield pa.RecordBatch.from_arrays([b.column(0), encoder(model).encode(b.column(1))], ["key", "token_ids"])
+                # Idle workers stay for later stages, so what Arrow has freed goes back to the system.
+                pa.default_memory_pool().release_unused()
 
     found = docs.select(key, text).mapInArrow(encode, f"key {dict(docs.dtypes)[key]}, token_ids array<int>")
     return found.withColumnRenamed("key", key)
